@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .jsonx import get_string_list, get_text
 
 # The features, in table order, with whether each is a list of strings.
 FEATURES = (
@@ -43,10 +42,23 @@ FEATURE_LABELS = {
 LIST_ITEM_SEPARATOR = ";"
 
 
-def feature_from_json(v: Column, is_obj: Column, name: str, is_list: bool) -> Column:
-    """Feature ``name`` of a parsed answer ``v``; NULL unless the answer is one JSON object."""
-    path = f"$.{name}"
-    value = get_string_list(v, path) if is_list else get_text(v, path)
+# All eleven keys read as text in one parse: strings as is, other values as the
+# answer's own compact JSON text (numbers as written after parsing, keys in order).
+ANSWER_SCHEMA = "struct<" + ", ".join(f"`{name}`: string" for name in FEATURE_NAMES) + ">"
+
+
+def answer_fields(response: Column) -> Column:
+    """The answer's top-level feature keys as a struct of strings (one parse per answer)."""
+    return F.from_json(response, ANSWER_SCHEMA)
+
+
+def feature_from_answer(fields: Column, is_obj: Column, name: str, is_list: bool) -> Column:
+    """Feature ``name`` from the parsed answer; NULL unless the answer is one JSON object.
+
+    A list feature takes the items of a JSON array, or of a JSON string that holds one.
+    """
+    text = fields[name]
+    value = F.from_json(text, "array<string>") if is_list else text
     return F.when(is_obj, value)
 
 

@@ -33,16 +33,3 @@ def is_object(v: Column) -> Column:
 
 def is_string(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False))
-
-
-def get_text(v: Column, path: str) -> Column:
-    """Value at ``path`` as text: strings as is, other values as compact JSON, null as NULL."""
-    return F.try_variant_get(v, path, "string")
-
-
-def get_string_list(v: Column, path: str) -> Column:
-    """Items of a JSON array of strings at ``path``, or of a JSON string holding such an array."""
-    direct = F.try_variant_get(v, path, "array<string>")
-    inner = F.try_variant_get(F.try_parse_json(F.try_variant_get(v, path, "string")), "$", "array<string>")
-    node = F.try_variant_get(v, path, "variant")
-    return F.when(is_string(node), inner).otherwise(direct)

@@ -10,7 +10,8 @@ from ..functions.features import (
     FEATURE_NAMES,
     FEATURES,
     LIST_FEATURES,
-    feature_from_json,
+    answer_fields,
+    feature_from_answer,
     labelled_value,
     split_items,
 )
@@ -26,11 +27,15 @@ def feature_table(responses: DataFrame) -> DataFrame:
     """The features table: one row per successful response, its answer parsed once.
 
     Each feature is read from the top-level key of the same name when the answer is one
-    JSON object, otherwise all are NULL; the raw answer is kept as ``features``.
+    JSON object, otherwise all are NULL; the raw answer is kept as ``features``. The
+    VARIANT parse decides validity; the values come from an all-string ``from_json``,
+    which keeps numbers and nested objects as the answer wrote them.
     """
-    ok = with_json(responses.where(F.col("error").isNull()), "response", "v")
+    ok = with_json(responses.where(F.col("error").isNull()), "response", "v").withColumn(
+        "_fields", answer_fields(F.col("response"))
+    )
     obj = is_object(F.col("v"))
-    cols = [feature_from_json(F.col("v"), obj, name, is_list).alias(name) for name, is_list in FEATURES]
+    cols = [feature_from_answer(F.col("_fields"), obj, name, is_list).alias(name) for name, is_list in FEATURES]
     return ok.select("path", "input", F.col("error").cast("string").alias("error"), *cols, F.col("response").alias("features"))
 
 

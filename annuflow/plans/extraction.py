@@ -22,6 +22,7 @@ from ..operators import inference as inf
 from ..operators import uploads as up
 from ..session import new_run_dir, prepare
 from ..sources.tables import read_table, replace_table
+from .documents import PARSED_ENVELOPES_SQL as _ENVELOPES
 
 STAGES = ("parsed", "responses", "features")
 
@@ -275,3 +276,157 @@ def infer_batch(spark: SparkSession, base_dir: str, model=None) -> DataFrame:
     """Call a model once per parsed document; failures are rows, never job failures."""
     prepare(spark)
     return inf.infer_batch(_parsed(spark, base_dir), model or LabelledLineModel())
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests to check these jobs.
+
+_LIST_KEYS = ("issuing_company", "withdrawal_options", "available_riders")
+_TEXT_KEYS = tuple(n for n, is_list in FEATURES if not is_list)
+
+
+def _feature_sql(name: str) -> str:
+    if name in _LIST_KEYS:
+        inner = f"json_extract_string(v, '$.{name}')"
+        return (
+            f"CASE json_type(v, '$.{name}') WHEN 'ARRAY' THEN json_extract_string(v, '$.{name}[*]') "
+            f"WHEN 'VARCHAR' THEN CASE WHEN json_valid({inner}) AND json_type({inner}) = 'ARRAY' "
+            f"THEN json_extract_string({inner}, '$[*]') END END AS {name}"
+        )
+    return f"json_extract_string(v, '$.{name}') AS {name}"
+
+
+FEATURE_ROWS_SQL = _ENVELOPES + """
+, parsed AS (
+  SELECT path, string_agg(content, chr(10) || chr(10) ORDER BY idx) AS text
+  FROM exploded WHERE content IS NOT NULL GROUP BY path
+), latest AS (
+  SELECT path, result, error_message FROM model_calls WHERE call_kind = 'document' AND path IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY called_at DESC, call_id DESC) = 1
+), responses AS (
+  SELECT p.path, p.text AS input, l.result AS response, l.error_message AS error
+  FROM parsed p LEFT JOIN latest l USING (path)
+), ok AS (
+  SELECT path, input, response,
+    CASE WHEN json_valid(response) AND json_type(response) = 'OBJECT' THEN response::JSON END AS v
+  FROM responses WHERE error IS NULL
+), feats AS (
+  SELECT path, input, NULL::VARCHAR AS error, """ + ",\n    ".join(_feature_sql(n) for n, _ in FEATURES) + """,
+    response AS features
+  FROM ok
+)
+"""
+
+BUILD_FEATURE_TABLE_SQL = FEATURE_ROWS_SQL + "SELECT * FROM feats"
+
+FEATURE_COVERAGE_SQL = FEATURE_ROWS_SQL + " UNION ALL ".join(
+    f"SELECT '{n}' AS feature, count(*) AS rows, count({n}) AS filled, "
+    f"CASE WHEN count(*) > 0 THEN count({n}) / count(*) ELSE 0.0 END AS share FROM feats"
+    for n, _ in FEATURES
+)
+
+LIST_FEATURE_VALUE_COUNTS_SQL = FEATURE_ROWS_SQL + """
+, items AS (
+""" + " UNION ALL ".join(
+    f"SELECT DISTINCT path, '{n}' AS feature, unnest({n}) AS value FROM feats" for n in _LIST_KEYS
+) + """
+)
+SELECT feature, value, count(DISTINCT path) AS products FROM items
+WHERE value IS NOT NULL AND value <> '' GROUP BY feature, value
+"""
+
+FORMAT_OPTION_LISTS_SQL = FEATURE_ROWS_SQL + """
+SELECT path, """ + ",\n  ".join(
+    f"CASE WHEN {n} IS NULL THEN 'No data available' "
+    f"ELSE array_to_string(list_filter({n}, lambda x: x IS NOT NULL AND x <> ''), ', ') END AS {alias}"
+    for n, alias in (("withdrawal_options", "withdrawal_display"), ("available_riders", "riders_display"), ("issuing_company", "issuers_display"))
+) + " FROM feats"
+
+FORMAT_FEATURE_TABLE_SQL = FEATURE_ROWS_SQL + """
+SELECT path, """ + ",\n  ".join(
+    (f"coalesce(array_to_string(list_filter({n}, lambda x: x IS NOT NULL), ', '), '') AS {n}" if n in _LIST_KEYS
+     else f"coalesce({n}, '') AS {n}")
+    for n, _ in FEATURES[:10]
+) + " FROM feats"
+
+RESPONSE_JSON_ANOMALIES_SQL = FEATURE_ROWS_SQL + """
+SELECT path, v IS NOT NULL AS valid_json,
+  coalesce(starts_with(regexp_replace(response, '^\\s+', ''), '```'), false) AS fenced,
+  CASE WHEN v IS NULL THEN 11 ELSE """ + " + ".join(
+    f"(CASE WHEN coalesce(json_type(v, '$.{n}'), 'NULL') = 'NULL' THEN 1 ELSE 0 END)" for n, _ in FEATURES
+) + """ END::INTEGER AS missing_keys,
+  CASE WHEN v IS NULL THEN 0 ELSE len(list_filter(list_distinct(json_keys(v)), lambda k: k NOT IN (""" + ", ".join(
+    f"'{n}'" for n, _ in FEATURES
+) + """))) END::INTEGER AS extra_keys,
+  CASE WHEN v IS NULL THEN 0 ELSE """ + " + ".join(
+    f"(CASE WHEN json_type(v, '$.{n}') = 'VARCHAR' THEN 1 ELSE 0 END)" for n in _LIST_KEYS
+) + """ END::INTEGER AS lists_as_text
+FROM ok
+"""
+
+REFRESH_SPEC_CARD_SQL = FEATURE_ROWS_SQL + """
+, top AS (SELECT * FROM feats ORDER BY input DESC, path ASC LIMIT 1),
+n AS (SELECT count(*) AS n FROM top)
+SELECT
+  CASE WHEN n = 0 THEN 'Upload docs' ELSE coalesce(surrender_charge_schedule, 'No data available') END AS surrender_charge_period,
+  CASE WHEN n = 0 THEN 'Upload docs' ELSE coalesce(guarantee_period, 'No data available') END AS initial_guarantee_period,
+  CASE WHEN n = 0 THEN 'Upload docs' ELSE coalesce(guaranteed_minimum_interest_rate, 'No data available') END AS guaranteed_minimum_interest_rate,
+  n > 0 AND surrender_charge_schedule IS NOT NULL AS surrender_has_data,
+  n > 0 AND guarantee_period IS NOT NULL AS guarantee_has_data,
+  n > 0 AND guaranteed_minimum_interest_rate IS NOT NULL AS rate_has_data
+FROM n LEFT JOIN top ON true
+"""
+
+_PROBE_STATUS = """CASE WHEN contains(error_message, 'RESOURCE_DOES_NOT_EXIST') OR contains(error_message, 'does not exist') THEN 'not_found'
+       WHEN error_message IS NOT NULL THEN 'error'
+       WHEN result IS NULL OR result = '' THEN 'no_response' ELSE 'ok' END"""
+
+PROBE_MODEL_SQL = f"""
+SELECT call_id, endpoint, called_at, {_PROBE_STATUS} AS status FROM model_calls WHERE call_kind = 'probe'
+"""
+
+LATEST_PROBE_STATUS_SQL = f"""
+WITH p AS (SELECT call_id, endpoint, called_at, {_PROBE_STATUS} AS status FROM model_calls WHERE call_kind = 'probe')
+SELECT endpoint, arg_max(status, (called_at, call_id)) AS status, max(called_at) AS checked_at,
+  count(*) AS probes, count(*) FILTER (WHERE status = 'ok') AS ok_probes
+FROM p GROUP BY endpoint
+"""
+
+MODEL_ERROR_SUMMARY_SQL = """
+SELECT endpoint, error_message, count(*) AS calls, count(DISTINCT path) AS documents,
+  min(called_at) AS first_at, max(called_at) AS last_at
+FROM model_calls WHERE call_kind = 'document' AND error_message IS NOT NULL GROUP BY endpoint, error_message
+"""
+
+MODEL_RETRY_STATS_SQL = """
+SELECT path, count(*) AS calls, count(error_message) AS failed_calls,
+  arg_max(CASE WHEN error_message IS NOT NULL THEN 'failed' WHEN result IS NULL OR result = '' THEN 'empty' ELSE 'ok' END,
+          (called_at, call_id)) AS final_status,
+  min(called_at) AS first_at, max(called_at) AS last_at
+FROM model_calls WHERE call_kind = 'document' AND path IS NOT NULL GROUP BY path
+"""
+
+MODEL_CALLS_DAILY_SQL = """
+SELECT endpoint, CAST(timezone('UTC', called_at) AS DATE) AS day, count(*) AS calls,
+  count(error_message) AS failed, count(DISTINCT path) AS documents
+FROM model_calls WHERE call_kind = 'document' GROUP BY 1, 2
+"""
+
+EXTRACT_BY_RULES_SQL = _ENVELOPES + """
+, parsed AS (
+  SELECT path, string_agg(content, chr(10) || chr(10) ORDER BY idx) AS text
+  FROM exploded WHERE content IS NOT NULL GROUP BY path
+), lines AS (
+  SELECT path, list_transform(string_split(text, chr(10)), lambda l: regexp_replace(l, '^\\s+|\\s+$', '', 'g')) AS ls FROM parsed
+), vals AS (
+  SELECT path, """ + ",\n    ".join(
+    f"nullif(regexp_replace(regexp_replace(list_filter(ls, lambda l: regexp_matches(l, '(?i)^{FEATURE_LABELS[n]}:'))[1], "
+    f"'(?i)^{FEATURE_LABELS[n]}:', ''), '^\\s+|\\s+$', '', 'g'), '') AS {n}"
+    for n, _ in FEATURES
+) + """
+  FROM lines
+)
+SELECT path, """ + ",\n  ".join(
+    (f"list_filter(list_transform(string_split({n}, ';'), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> '') AS {n}"
+     if n in _LIST_KEYS else n)
+    for n, _ in FEATURES
+) + " FROM vals"

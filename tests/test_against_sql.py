@@ -31,7 +31,7 @@ _extend(uploads, [
 _extend(extraction, [
     "probe_model", "latest_probe_status", "model_error_summary", "model_retry_stats", "model_calls_daily",
     "build_feature_table", "feature_coverage", "list_feature_value_counts", "format_option_lists",
-    "format_feature_table", "response_json_anomalies", "extract_by_rules", "refresh_spec_card",
+    "format_feature_table", "response_json_anomalies", "refresh_spec_card",
 ])
 _extend(scenarios, [
     "default_scenarios", "validate_scenarios", "apply_scenario_steps", "scenario_activity_by_owner",
@@ -44,6 +44,11 @@ _extend(conversations, [
 if hasattr(uploads, "INGEST_UPLOADS_SQL"):
     CASES.append(("ingest_uploads", uploads.ingest_uploads, uploads.INGEST_UPLOADS_SQL, None))
 
+CASES.append((
+    "extract_by_rules", extraction.extract_by_rules, extraction.EXTRACT_BY_RULES_SQL,
+    ["path"] + [n for n, _ in extraction.FEATURES],
+))
+
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name,job,sql,cols", CASES, ids=[c[0] for c in CASES])
