@@ -95,3 +95,118 @@ def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         "user_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("upload_files", "upload_batches", "scenario_events", "questions")],
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests to check these jobs.
+_MESSAGES = "WITH m AS (SELECT DISTINCT ON (conv_id, turn) * FROM chat_messages)\n"
+_HISTORY = _MESSAGES + ", h AS (SELECT * FROM m WHERE NOT (role = 'user' AND text = ''))\n"
+_TOPIC = """CASE
+    WHEN contains(lower(text), 'actuary') OR contains(lower(text), 'actuaries') OR contains(lower(text), 'actuarial') THEN 'actuarial'
+    WHEN contains(lower(text), 'pricing') OR contains(lower(text), 'price') OR contains(lower(text), 'premium') OR contains(lower(text), 'rate') THEN 'pricing'
+    WHEN contains(lower(text), 'risk') OR contains(lower(text), 'assessment') OR contains(lower(text), 'underwriting') THEN 'risk'
+    WHEN contains(lower(text), 'hello') OR contains(lower(text), 'hi') OR contains(lower(text), 'help') OR contains(lower(text), 'assist') THEN 'greeting'
+    ELSE 'general' END"""
+
+TRIM_HISTORY_SQL = _HISTORY + """
+SELECT conv_id, turn, role, text FROM h
+QUALIFY row_number() OVER (PARTITION BY conv_id ORDER BY turn DESC) <= 20
+"""
+
+RESET_CONVERSATIONS_SQL = _MESSAGES + """
+, r AS (SELECT conv_id, max(through_turn) AS t FROM chat_resets GROUP BY conv_id)
+SELECT m.conv_id, m.turn, m.role, m.text FROM m LEFT JOIN r USING (conv_id) WHERE r.t IS NULL OR m.turn > r.t
+"""
+
+RETAINED_SQL = _HISTORY + """
+, r AS (SELECT conv_id, max(through_turn) AS t FROM chat_resets GROUP BY conv_id)
+, kept AS (
+  SELECT h.* FROM h LEFT JOIN r USING (conv_id) WHERE r.t IS NULL OR h.turn > r.t
+  QUALIFY row_number() OVER (PARTITION BY h.conv_id ORDER BY h.turn DESC) <= 20
+)
+"""
+
+HISTORY_STREAM_SQL = RETAINED_SQL + "SELECT conv_id, turn, role, text FROM kept"
+
+CONVERSATION_SUMMARY_SQL = RETAINED_SQL + """
+, per AS (
+  SELECT conv_id, count(*) AS kept_n, count(*) FILTER (WHERE role = 'user') AS users,
+    list(text ORDER BY turn) FILTER (WHERE role = 'user') AS texts
+  FROM kept GROUP BY conv_id
+)
+SELECT c.conv_id, coalesce(per.users, 0) AS user_messages,
+  CASE WHEN coalesce(per.kept_n, 0) = 0 THEN 'No conversation history available.'
+       ELSE 'Conversation has ' || per.users || ' user messages covering topics like: '
+            || coalesce(array_to_string(per.texts[1:3], ', '), '') END AS summary
+FROM (SELECT DISTINCT conv_id FROM chat_messages) c LEFT JOIN per USING (conv_id)
+"""
+
+ROUTE_TOPICS_SQL = _MESSAGES + f"SELECT conv_id, turn, {_TOPIC} AS topic FROM m WHERE role = 'user' AND text <> ''"
+
+BUILD_PROMPTS_SQL = _MESSAGES + r"""
+SELECT conv_id, turn,
+  'You are an assistant for annuity pricing analysts.' || chr(10) || chr(10) || 'User question: ' || text ||
+  CASE WHEN context IS NOT NULL AND cardinality(context) > 0 THEN
+    chr(10) || chr(10) || 'Current context:' || chr(10) ||
+    CASE WHEN map_contains(context, 'uploaded_files') THEN 'Uploaded files: ' || coalesce(context['uploaded_files'], '') || chr(10) ELSE '' END ||
+    CASE WHEN map_contains(context, 'analysis_results') THEN 'Analysis results available: ' || coalesce(context['analysis_results'], '') || chr(10) ELSE '' END ||
+    CASE WHEN map_contains(context, 'current_step') THEN 'Current analysis step: ' || coalesce(context['current_step'], '') || chr(10) ELSE '' END
+  ELSE '' END AS prompt
+FROM m WHERE role = 'user' AND text <> ''
+"""
+
+PAIRS_SQL = _MESSAGES + f"""
+, q AS (
+  SELECT conv_id, turn, text, {_TOPIC} AS topic,
+    lead(turn) OVER (PARTITION BY conv_id ORDER BY turn) AS next_turn
+  FROM m WHERE role = 'user' AND text <> ''
+), a AS (
+  SELECT q.conv_id, q.turn, arg_min(m.text, m.turn) AS answer
+  FROM q JOIN m ON m.conv_id = q.conv_id AND m.role = 'assistant' AND m.turn > q.turn
+    AND (q.next_turn IS NULL OR m.turn < q.next_turn)
+  GROUP BY q.conv_id, q.turn
+), p AS (
+  SELECT q.conv_id, q.turn, q.text AS question, a.answer,
+    coalesce(a.answer <> '', false) AS answered, q.topic
+  FROM q LEFT JOIN a USING (conv_id, turn)
+)
+"""
+
+PAIR_QUESTIONS_ANSWERS_SQL = PAIRS_SQL + """
+SELECT conv_id, turn, question, answer, answered, CASE WHEN NOT answered THEN topic END AS fallback_topic FROM p
+"""
+
+ANSWER_RATE_BY_TOPIC_SQL = PAIRS_SQL + """
+SELECT topic, count(*) AS questions, count(*) FILTER (WHERE answered) AS answered,
+  count(*) FILTER (WHERE answered) / count(*) AS share
+FROM p GROUP BY topic
+"""
+
+CHAT_TOPIC_COUNTS_SQL = _MESSAGES + f"""
+SELECT CAST(timezone('UTC', sent_at) AS DATE) AS day, {_TOPIC} AS topic, count(*) AS questions,
+  count(DISTINCT user_id) AS askers
+FROM m WHERE role = 'user' AND text <> '' GROUP BY 1, 2
+"""
+
+TOPIC_COUNTS_STREAM_SQL = _MESSAGES + f"""
+SELECT date_trunc('hour', timezone('UTC', sent_at)) AS window_start, {_TOPIC} AS topic, count(*) AS questions
+FROM m WHERE role = 'user' AND text <> '' GROUP BY 1, 2
+"""
+
+CONVERSATION_STATS_SQL = _MESSAGES + """
+SELECT conv_id, count(*) AS messages, count(*) FILTER (WHERE role = 'user') AS user_messages,
+  count(*) FILTER (WHERE role = 'assistant') AS assistant_messages,
+  count(*) FILTER (WHERE role = 'system') AS system_messages,
+  count(*) FILTER (WHERE role = 'assistant' AND text = '') AS empty_answers,
+  count(DISTINCT user_id) AS askers, min(sent_at) AS first_at, max(sent_at) AS last_at
+FROM m GROUP BY conv_id
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = _MESSAGES + """
+, u AS (SELECT owner_id AS user_id, count(*) AS files, count(DISTINCT batch_id) AS batches
+        FROM (SELECT DISTINCT ON (batch_id, seq) * FROM uploads) GROUP BY owner_id)
+, s AS (SELECT owner_id AS user_id, count(DISTINCT event_id) AS n FROM scenario_events GROUP BY owner_id)
+, q AS (SELECT user_id, count(*) AS n FROM m WHERE role = 'user' AND text <> '' AND user_id IS NOT NULL GROUP BY user_id)
+SELECT a.user_id, coalesce(u.files, 0) AS upload_files, coalesce(u.batches, 0) AS upload_batches,
+  coalesce(s.n, 0) AS scenario_events, coalesce(q.n, 0) AS questions
+FROM app_users a LEFT JOIN u USING (user_id) LEFT JOIN s USING (user_id) LEFT JOIN q USING (user_id)
+"""

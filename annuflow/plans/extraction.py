@@ -430,3 +430,23 @@ SELECT path, """ + ",\n  ".join(
      if n in _LIST_KEYS else n)
     for n, _ in FEATURES
 ) + " FROM vals"
+
+STAGE_ROW_COUNTS_SQL = FEATURE_ROWS_SQL + """
+SELECT 'parsed' AS stage, count(*) AS row_count FROM parsed
+UNION ALL SELECT 'responses', count(*) FROM responses
+UNION ALL SELECT 'features', count(*) FROM feats
+"""
+
+
+def _with_store(sql: str) -> str:
+    from .uploads import STORE_STATE_SQL
+
+    body = sql.lstrip()
+    assert body.upper().startswith("WITH")
+    return STORE_STATE_SQL + ",\n" + body[4:]
+
+
+# The whole run: feature rows of the visible, supported files left in the store.
+EXTRACT_PRODUCT_FEATURES_SQL = _with_store(FEATURE_ROWS_SQL) + """
+SELECT f.* FROM feats f JOIN store s ON s.path = f.path AND s.visible AND s.supported
+"""

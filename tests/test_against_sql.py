@@ -55,3 +55,15 @@ CASES.append((
 def test_job_matches_sql(spark, scale, name, job, sql, cols):
     df = job(spark, data_dir(scale))
     assert_same(df, duck(scale), sql, cols)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_whole_run_matches_sql(spark, scale):
+    df = extraction.extract_product_features(spark, data_dir(scale))
+    assert_same(df, duck(scale), extraction.EXTRACT_PRODUCT_FEATURES_SQL)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_stage_counts_match_sql(spark, scale):
+    df = extraction.stage_row_counts(spark, data_dir(scale))
+    assert_same(df, duck(scale), extraction.STAGE_ROW_COUNTS_SQL)
