@@ -70,7 +70,7 @@ def strip_ws(c: Column) -> Column:
 def labelled_value(lines: Column, label: str) -> Column:
     """Trimmed rest of the first line starting with ``label:`` (any letter case); NULL if empty or absent."""
     pattern = "(?i)^" + label.replace(" ", r"\ ") + ":"
-    hit = F.element_at(F.filter(lines, lambda line: line.rlike(pattern)), 1)
+    hit = F.try_element_at(F.filter(lines, lambda line: line.rlike(pattern)), F.lit(1))
     value = strip_ws(F.regexp_replace(hit, pattern, ""))
     return F.when(value != "", value)
 

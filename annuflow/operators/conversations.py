@@ -157,7 +157,7 @@ def length_quantiles(messages: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy:
     per_role = messages.groupBy("role").agg(F.percentile_approx(F.length("text").cast("long"), qs, accuracy).alias("chars"))
     return per_role.select("role", F.posexplode("chars").alias("i", "chars")).select(
         "role",
-        F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("quantile"),
+        F.try_element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("quantile"),
         F.col("chars").cast("long").alias("chars"),
     )
 

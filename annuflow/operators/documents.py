@@ -134,6 +134,6 @@ def text_length_quantiles(parsed: DataFrame, quantiles=(0.5, 0.9, 0.99), accurac
     return stats.select(
         F.posexplode("chars").alias("i", "chars")
     ).select(
-        F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("quantile"),
+        F.try_element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("quantile"),
         F.col("chars").cast("long").alias("chars"),
     )
