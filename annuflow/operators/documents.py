@@ -22,12 +22,12 @@ ITEM_SEPARATOR = "\n\n"
 
 
 def supported_envelopes(parse_results: DataFrame) -> DataFrame:
-    """One envelope per path with a scan-supported extension; logged copies count once."""
-    return (
-        parse_results.select("path", "parsed")
-        .where(is_supported(F.col("path")))
-        .dropDuplicates(["path"])
-    )
+    """One envelope per path with a scan-supported extension; logged copies count once.
+
+    Logged rows of one path are exact copies, so a hash ``distinct`` (combined map-side)
+    removes them without sorting the envelopes.
+    """
+    return parse_results.select("path", "parsed").where(is_supported(F.col("path"))).distinct()
 
 
 def _items(v: Column) -> Column:
@@ -71,13 +71,21 @@ def classify_envelopes(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def keep_if(cond: Column, value: Column) -> Column:
+    """A generator input: one element when ``cond`` holds, none otherwise.
+
+    Rows are dropped by ``explode`` instead of a filter, so the optimizer cannot push
+    the condition below the projection that parses the envelope and parse it again.
+    """
+    return F.explode(F.when(cond, F.array(value)))
+
+
 def assemble_text(classified: DataFrame, run_time: Column | None = None) -> DataFrame:
     """One row per usable document: its non-NULL item contents joined in item order."""
     stamp = run_time if run_time is not None else F.current_timestamp()
-    return classified.where(F.col("reason").isNull()).select(
-        "path",
-        F.array_join(F.filter("items", lambda c: c.isNotNull()), ITEM_SEPARATOR).alias("text"),
-        stamp.cast("timestamp").alias("parsed_timestamp"),
+    text = F.array_join(F.filter("items", lambda c: c.isNotNull()), ITEM_SEPARATOR)
+    return classified.select(
+        "path", keep_if(F.col("reason").isNull(), text).alias("text"), stamp.cast("timestamp").alias("parsed_timestamp")
     )
 
 
@@ -88,14 +96,11 @@ def parsed_documents(parse_results: DataFrame, run_time: Column | None = None) -
 
 def parse_rejects(parse_results: DataFrame) -> DataFrame:
     """Supported documents the parse step rejects, with the first reason that applies."""
+    rejected = F.struct("reason", F.when(F.col("reason") == "error_status", F.col("error_status")).alias("error_status"))
     return (
         classify_envelopes(supported_envelopes(parse_results))
-        .where(F.col("reason").isNotNull())
-        .select(
-            "path",
-            "reason",
-            F.when(F.col("reason") == "error_status", F.col("error_status")).alias("error_status"),
-        )
+        .select("path", keep_if(F.col("reason").isNotNull(), rejected).alias("r"))
+        .select("path", "r.reason", "r.error_status")
     )
 
 
@@ -103,8 +108,7 @@ def document_items(parse_results: DataFrame) -> DataFrame:
     """Kept items of every usable document: ``path, idx, content`` with idx counting dropped items."""
     return (
         classify_envelopes(supported_envelopes(parse_results))
-        .where(F.col("reason").isNull())
-        .select("path", F.posexplode("items").alias("idx", "content"))
+        .select("path", F.posexplode(F.when(F.col("reason").isNull(), F.col("items"))).alias("idx", "content"))
         .where(F.col("content").isNotNull())
         .select("path", F.col("idx").cast("int").alias("idx"), "content")
     )

@@ -28,8 +28,11 @@ BASE64_PAYLOAD = r"^[A-Za-z0-9+/]*={0,2}$"
 
 
 def upload_entries(uploads: DataFrame) -> DataFrame:
-    """Distinct upload entries; logged client retries are exact copies of one entry."""
-    return uploads.dropDuplicates(["batch_id", "seq"])
+    """Distinct upload entries; logged client retries are exact copies of one entry.
+
+    Copies are whole-row equal, so a hash ``distinct`` removes them map-side first.
+    """
+    return uploads.distinct()
 
 
 def decode_entries(entries: DataFrame) -> DataFrame:

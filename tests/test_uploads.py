@@ -123,3 +123,13 @@ def test_pending_parse(spark):
     got = {r.path for r in up.pending_parse(store, runs).collect()}
     assert got == {"/data/brochures/g.pdf"}
     assert store.where(F.col("visible")).count() == 2
+
+
+def test_long_names_get_a_stable_short_form():
+    from annuflow.sources.files import MAX_NAME_BYTES, physical_name
+
+    long_name = "brochure_" + "é" * 200 + ".pdf"
+    short = physical_name(long_name)
+    assert len(short.encode("utf-8")) <= MAX_NAME_BYTES and short.endswith(".pdf")
+    assert physical_name(long_name) == short and physical_name("a.pdf") == "a.pdf"
+    assert physical_name(long_name + "x") != short
