@@ -11,6 +11,9 @@ needs no shuffle and no sort: the only shuffle is the de-duplication of logged c
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -141,3 +144,57 @@ def text_length_quantiles(parsed: DataFrame, quantiles=(0.5, 0.9, 0.99), accurac
         F.try_element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("quantile"),
         F.col("chars").cast("long").alias("chars"),
     )
+
+
+# Page and item separators of text brochures: a form feed between pages, a newline between items.
+PAGE_SEPARATOR = "\f"
+LINE_SEPARATOR = "\n"
+TEXT_PARSER_VERSION = "1.0"
+
+
+def parse_text_files(files: DataFrame, path_col: str = "path", data_col: str = "data") -> DataFrame:
+    """Parse stored text brochures into envelopes: ``path, parsed`` (JSON text).
+
+    Each page (split at form feeds) becomes ``{"page_number", "content"}`` under
+    ``document.pages`` with version "1.0", its lines as ``document.elements``. Bytes that
+    are not valid UTF-8 give an envelope whose ``error_status`` says so. Pure column
+    expressions: no Python runs per file.
+    """
+    text = F.decode(F.col(data_col), "UTF-8")
+    pages = F.split(text, PAGE_SEPARATOR, -1)
+    page_structs = F.transform(pages, lambda p, i: F.struct((i + 1).alias("page_number"), p.alias("content")))
+    lines = F.filter(F.split(F.array_join(pages, LINE_SEPARATOR), LINE_SEPARATOR, -1), lambda x: x != "")
+    elements = F.transform(lines, lambda x: F.struct(F.lit("text").alias("type"), x.alias("content")))
+    valid = F.coalesce(F.is_valid_utf8(F.col(data_col)), F.lit(False))
+    ok = F.struct(
+        F.struct(F.lit(TEXT_PARSER_VERSION).alias("version"), F.size(pages).alias("page_count")).alias("metadata"),
+        F.struct(page_structs.alias("pages"), elements.alias("elements")).alias("document"),
+        F.lit(None).cast("string").alias("error_status"),
+    )
+    failed = F.struct(F.lit("invalid UTF-8 text").alias("error_status"))
+    envelope = F.when(valid, F.to_json(ok, {"ignoreNullFields": "false"})).otherwise(F.to_json(failed))
+    return files.select(F.col(path_col).alias("path"), envelope.alias("parsed"))
+
+
+def parse_with(files: DataFrame, parser, path_col: str = "path", data_col: str = "data") -> DataFrame:
+    """Parse stored files with a plug-in ``parser(bytes) -> envelope JSON text``.
+
+    Runs in Arrow batches on the executors; a parser exception becomes an envelope whose
+    ``error_status`` holds the error, so one bad file never fails the job.
+    """
+    import json
+
+    from pyspark.sql.functions import pandas_udf
+
+    def call(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for data in batches:
+            out = []
+            for blob in data:
+                try:
+                    out.append(parser(bytes(blob)))
+                except Exception as exc:
+                    out.append(json.dumps({"error_status": f"{type(exc).__name__}: {exc}"}))
+            yield pd.Series(out, dtype=object)
+
+    udf = pandas_udf(call, "string").asNondeterministic()
+    return files.select(F.col(path_col).alias("path"), udf(F.col(data_col)).alias("parsed"))

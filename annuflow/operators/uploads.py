@@ -21,6 +21,7 @@ from ..functions.paths import (
     is_unsafe,
     store_path,
 )
+from ..functions.ordered import running_max
 from ..functions.timex import utc_date
 
 # Characters of the standard base64 alphabet, with up to two padding characters.
@@ -130,24 +131,29 @@ def removal_outcomes(decoded: DataFrame, removal_evts: DataFrame) -> DataFrame:
     """Per remove click: whether the store held the named file just before it.
 
     A click deletes when a write of the name falls after the previous delete of that
-    name and not after the click itself. Only names that were clicked are looked at,
-    and each write contributes a running maximum, so the window holds no group in memory.
+    name and not after the click itself. Only names that were clicked are looked at. The
+    latest write before each click is a blocked running maximum over an event key that
+    puts writes before deletes of the same instant, so a name written millions of times
+    is scanned by many tasks.
     """
+    micros = F.unix_micros
     deletes = removal_evts.where("found").select("removal_id", "filename", F.col("requested_at").alias("t"))
     writes = (
         decoded.where(F.col("status") == "uploaded")
         .join(deletes.select("filename").distinct(), "filename", "left_semi")
-        .select(F.lit(None).cast("long").alias("removal_id"), "filename", F.col("uploaded_at").alias("t"))
+        .select(
+            F.lit(None).cast("long").alias("removal_id"), "filename", F.col("uploaded_at").alias("t"),
+            micros(F.col("uploaded_at")).alias("w"),
+        )
+    )
+    events = writes.withColumn("ok", micros(F.col("t")) * 2).unionByName(
+        deletes.withColumn("w", F.lit(None).cast("long")).withColumn("ok", micros(F.col("t")) * 2 + 1)
     )
-    # Writes sort before deletes at the same instant; deletes of one instant by click id.
-    events = writes.withColumn("kind", F.lit(0)).unionByName(deletes.withColumn("kind", F.lit(1)))
-    order = Window.partitionBy("filename").orderBy("t", "kind", "removal_id")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = running_max(events, "filename", "ok", "w", "last_write", block_bits=36)
     delete_order = Window.partitionBy("filename").orderBy("t", "removal_id")
-    marked = events.withColumn("last_write", F.max(F.when(F.col("kind") == 0, F.col("t"))).over(running))
     outcome = (
-        marked.where(F.col("kind") == 1)
-        .withColumn("prev_delete", F.lag("t").over(delete_order))
+        scanned.where(F.col("removal_id").isNotNull())
+        .withColumn("prev_delete", micros(F.lag("t").over(delete_order)))
         .select(
             "removal_id",
             (F.col("last_write").isNotNull() & (F.col("prev_delete").isNull() | (F.col("last_write") > F.col("prev_delete")))).alias("deleted"),

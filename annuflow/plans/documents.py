@@ -31,6 +31,28 @@ def explode_parse_elements(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.document_items(read_table(spark, base_dir, "parse_results"))
 
 
+def parse_documents(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
+    """Parse every visible, supported file of the store (built from the uploads) into an envelope.
+
+    Files are spread over ``buckets`` partitions by their stable path bucket (by default
+    the session's default parallelism) before parsing, so a rerun puts each file on the
+    same bucket and one large batch of uploads never lands in a single task.
+    """
+    from pyspark.sql import functions as F
+
+    from ..operators import uploads as up
+
+    prepare(spark)
+    entries = up.upload_entries(read_table(spark, base_dir, "uploads"))
+    decoded = up.decode_entries(entries)
+    removals = up.removal_events(read_table(spark, base_dir, "file_removals"), entries)
+    scanned = up.store_state(decoded, removals).where(F.col("visible") & F.col("supported")).select("path", "modified_at")
+    files = up.winning_writes(decoded).select(up.store_path(F.col("filename")).alias("path"), "data")
+    stored = files.join(scanned, "path", "left_semi")
+    n = buckets or spark.sparkContext.defaultParallelism
+    return docs.parse_text_files(docs.spread_by_path(stored, n))
+
+
 def path_buckets(spark: SparkSession, base_dir: str, buckets: int = 4) -> DataFrame:
     """Stable CRC-32 bucket of every logged path."""
     return docs.path_buckets(read_table(spark, base_dir, "parse_results"), buckets)

@@ -85,3 +85,28 @@ def test_length_quantiles_within_rank_error(spark):
         ranks = [i + 1 for i, v in enumerate(lengths) if v == r.chars]
         target = r.quantile * len(lengths)
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(lengths) + 1, (r, exact)
+
+
+def test_text_parser_round_trip(spark):
+    files = spark.createDataFrame(
+        [("/d/a.pdf", "Product: A\nIssue ages: 0-80\fGuarantee period: 5 years\n".encode()),
+         ("/d/b.pdf", b"\xff\xfe not text"), ("/d/c.pdf", "one page é".encode())],
+        "path string, data binary",
+    )
+    env = docs.parse_text_files(files).withColumn("parsed_at", F.lit(T0))
+    texts = {r.path: r.text for r in docs.parsed_documents(env).collect()}
+    assert texts == {"/d/a.pdf": "Product: A\nIssue ages: 0-80\n\nGuarantee period: 5 years\n", "/d/c.pdf": "one page é"}
+    rejects = {r.path: r.reason for r in docs.parse_rejects(env).collect()}
+    assert rejects == {"/d/b.pdf": "error_status"}
+
+
+def test_parser_plug_in_failures_become_envelopes(spark):
+    def parser(blob):
+        if blob.startswith(b"%PDF"):
+            raise ValueError("encrypted")
+        return '{"document":{"elements":[{"content":"%s"}]}}' % blob.decode()
+
+    files = spark.createDataFrame([("/d/a.pdf", b"hello"), ("/d/b.pdf", b"%PDF-1.7")], "path string, data binary")
+    env = docs.parse_with(files, parser).withColumn("parsed_at", F.lit(T0))
+    assert {r.path: r.text for r in docs.parsed_documents(env).collect()} == {"/d/a.pdf": "hello"}
+    assert {r.path: r.error_status for r in docs.parse_rejects(env).collect()} == {"/d/b.pdf": "ValueError: encrypted"}
