@@ -193,3 +193,30 @@ def answers(pairs: DataFrame, model: Callable[[Column], Column] | None = None, p
         F.when(usable, reply).otherwise(fallback_reply(F.col("topic"), F.col("question"))).alias("answer"),
         F.when(usable, F.lit("model")).otherwise(F.lit("fallback")).alias("source"),
     )
+
+
+def append_exchanges(messages: DataFrame, answered: DataFrame) -> DataFrame:
+    """Append each new question and its answer to the log, numbered after the conversation's last turn.
+
+    ``answered`` holds ``conv_id, seq, question, answer`` (``seq`` orders the questions of
+    one conversation). Empty questions are ignored; repeated questions are kept. Turns
+    continue from the conversation's highest turn (0 for a new one): question, then answer.
+    """
+    last = messages.groupBy("conv_id").agg(F.max("turn").alias("_last"))
+    rank = Window.partitionBy("conv_id").orderBy("seq")
+    new = (
+        answered.where(F.col("question") != "")
+        .join(last, "conv_id", "left")
+        .withColumn("_n", F.row_number().over(rank))
+        .withColumn("_base", F.coalesce(F.col("_last") + 1, F.lit(0)) + (F.col("_n") - 1) * 2)
+    )
+    rows = new.select(
+        "conv_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("_base").alias("turn"), F.lit("user").alias("role"), F.col("question").alias("text")),
+                F.struct((F.col("_base") + 1).alias("turn"), F.lit("assistant").alias("role"), F.col("answer").alias("text")),
+            )
+        ).alias("m"),
+    ).select("conv_id", F.col("m.turn").cast("long").alias("turn"), "m.role", "m.text")
+    return messages.select("conv_id", "turn", "role", "text").unionByName(rows)

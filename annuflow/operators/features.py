@@ -162,3 +162,9 @@ def json_anomalies(responses: DataFrame) -> DataFrame:
         F.when(valid, extra).otherwise(F.lit(0)).cast("int").alias("extra_keys"),
         F.when(valid, as_text).otherwise(F.lit(0)).cast("int").alias("lists_as_text"),
     )
+
+
+def preview(df: DataFrame, columns: list[str], n: int, order: list[str] | None = None) -> DataFrame:
+    """A sample of ``n`` rows for a person to read; ``order`` makes it repeatable."""
+    picked = df.select(*columns)
+    return (picked.orderBy(*order) if order else picked).limit(n)

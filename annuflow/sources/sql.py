@@ -1,0 +1,39 @@
+"""Running SQL statements over the stage tables with a statement timeout."""
+
+from __future__ import annotations
+
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Default statement timeout in seconds.
+STATEMENT_TIMEOUT = 300
+
+
+def run_sql(spark: SparkSession, query: str, args: dict | None = None, timeout: float = STATEMENT_TIMEOUT) -> DataFrame:
+    """Run one statement with bound parameters; cancel its Spark jobs after ``timeout`` seconds.
+
+    Parameters are bound (``:name`` markers), never pasted into the text. The result is
+    computed (cached) within the time limit and returned as a DataFrame.
+    """
+    sc = spark.sparkContext
+    group = f"annuflow-sql-{uuid.uuid4().hex}"
+    sc.setJobGroup(group, query[:100], interruptOnCancel=True)
+    timer = threading.Timer(timeout, sc.cancelJobGroup, args=(group,))
+    timer.start()
+    try:
+        df = spark.sql(query, args or {})
+        if df.isStreaming:
+            return df
+        df = df.persist()
+        df.count()
+        return df
+    finally:
+        timer.cancel()
+        sc.setLocalProperty("spark.jobGroup.id", None)
+
+
+def run_sql_batch(spark: SparkSession, queries: list[str], timeout: float = STATEMENT_TIMEOUT) -> list[DataFrame]:
+    """Run statements in order on one session, stopping at the first that fails."""
+    return [run_sql(spark, q, timeout=timeout) for q in queries]

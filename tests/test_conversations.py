@@ -99,3 +99,26 @@ def test_answers_fall_back_to_topic_reply(spark):
     got = {r.turn: (r.source, r.answer) for r in cv.answers(cv.question_answers(spark.createDataFrame(rows, MSG))).collect()}
     assert got[2] == ("model", "sure")
     assert got[0][0] == "fallback" and got[0][1].startswith("Hello")
+
+
+def test_append_exchanges_numbers_new_turns(spark):
+    log = spark.createDataFrame(_alternating(3), MSG)
+    # Questions and answers are made up for the test.
+    new = spark.createDataFrame(
+        [(1, 1, "q1", "a1"), (1, 2, "", "ignored"), (1, 3, "q1", "a1 again"), (2, 1, "first", "hi")],
+        "conv_id long, seq long, question string, answer string",
+    )
+    got = sorted(tuple(r) for r in cv.append_exchanges(log, new).collect())
+    assert got[-6:] == [
+        (1, 3, "user", "q1"), (1, 4, "assistant", "a1"), (1, 5, "user", "q1"), (1, 6, "assistant", "a1 again"),
+        (2, 0, "user", "first"), (2, 1, "assistant", "hi"),
+    ]
+
+
+def test_statement_timeout_and_parameters(spark):
+    from annuflow.sources.sql import run_sql
+
+    df = run_sql(spark, "SELECT :x + 1 AS y", {"x": 41})
+    assert df.collect()[0].y == 42
+    with pytest.raises(Exception):
+        run_sql(spark, "SELECT count(*) FROM range(0, 100000000000) a", timeout=1)
