@@ -162,8 +162,9 @@ def test_ingest_stream_equals_batch_run(spark, tmp_path):
     scanned = store.where("visible AND supported").select("path")
     parsed = docs.parsed_documents(parse_results.join(scanned, "path", "left_semi"))
     want = feat.feature_table(inf.responses(parsed, inf.latest_answers(model_calls)))
-    got = ingest.read_table(spark, f"{tmp_path}/out", "features", want.limit(0))
+    got = ingest.read_table(spark, f"{tmp_path}/out", "features")
     _same(got.drop("input"), want.drop("input"))
+    _same(ingest.read_table(spark, f"{tmp_path}/out", "parsed").drop("parsed_timestamp"), parsed.drop("parsed_timestamp"))
     _same(ingest.read_manifest(spark, f"{tmp_path}/out"), up.manifest(decoded))
     assert (tmp_path / "out" / "store" / "a.pdf").read_bytes() == b"a2"
     assert not (tmp_path / "out" / "store" / "e.pdf").exists()
