@@ -168,3 +168,16 @@ def preview(df: DataFrame, columns: list[str], n: int, order: list[str] | None =
     """A sample of ``n`` rows for a person to read; ``order`` makes it repeatable."""
     picked = df.select(*columns)
     return (picked.orderBy(*order) if order else picked).limit(n)
+
+
+def duplicate_texts(parsed: DataFrame) -> DataFrame:
+    """Groups of documents whose parsed text is identical, keyed by a SHA-256 of the text.
+
+    Only the 32-byte digest is shuffled, never the text; each group lists its paths in
+    order. A document whose text repeats costs a second model call for the same answer.
+    """
+    keyed = parsed.select("path", F.sha2(F.col("text"), 256).alias("text_sha256"), F.length("text").alias("chars"))
+    groups = keyed.groupBy("text_sha256").agg(
+        F.count(F.lit(1)).alias("documents"), F.first("chars").alias("chars"), F.sort_array(F.collect_list("path")).alias("paths")
+    )
+    return groups.where(F.col("documents") >= 2)

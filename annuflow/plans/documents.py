@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import documents as docs
 from ..session import new_run_dir, prepare
@@ -53,6 +54,16 @@ def parse_documents(spark: SparkSession, base_dir: str, buckets: int | None = No
     return docs.parse_text_files(docs.spread_by_path(stored, n))
 
 
+def duplicate_brochures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed brochures whose text is identical under different paths."""
+    from ..operators.features import duplicate_texts
+
+    prepare(spark)
+    return duplicate_texts(docs.parsed_documents(read_table(spark, base_dir, "parse_results"))).select(
+        "text_sha256", "documents", "chars", F.array_join("paths", ", ").alias("paths")
+    )
+
+
 def path_buckets(spark: SparkSession, base_dir: str, buckets: int = 4) -> DataFrame:
     """Stable CRC-32 bucket of every logged path."""
     return docs.path_buckets(read_table(spark, base_dir, "parse_results"), buckets)
@@ -109,3 +120,13 @@ SELECT a.path,
 FROM arr a LEFT JOIN kept k USING (path)
 WHERE a.v IS NULL OR a.failed OR coalesce(k.n, 0) = 0
 """
+
+DUPLICATE_BROCHURES_SQL = PARSED_ENVELOPES_SQL + """
+, texts AS (
+  SELECT path, string_agg(content, chr(10) || chr(10) ORDER BY idx) AS text
+  FROM exploded WHERE content IS NOT NULL GROUP BY path
+)
+SELECT sha256(text) AS text_sha256, count(*) AS documents, any_value(length(text)) AS chars,
+  string_agg(path, ', ' ORDER BY path) AS paths
+FROM texts GROUP BY 1 HAVING count(*) >= 2
+"""

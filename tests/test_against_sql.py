@@ -14,6 +14,7 @@ CASES = [
     ("explode_parse_elements", documents.explode_parse_elements, documents.EXPLODE_PARSE_ELEMENTS_SQL, None),
     ("build_parsed_table", documents.build_parsed_table, documents.PARSED_TEXT_SQL, ["path", "text"]),
     ("parse_quarantine", documents.parse_quarantine, documents.PARSE_QUARANTINE_SQL, None),
+    ("duplicate_brochures", documents.duplicate_brochures, documents.DUPLICATE_BROCHURES_SQL, None),
 ]
 
 

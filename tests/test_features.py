@@ -115,3 +115,11 @@ def test_probe_status_and_latest_answer(spark):
     assert latest == {"e1": "not_found", "e2": "error"}
     ans = inf.latest_answers(calls).collect()
     assert [(r.path, r.response, r.error) for r in ans] == [("p", "new", "late failure")]
+
+
+def test_duplicate_texts(spark):
+    parsed = spark.createDataFrame(
+        [("b", "same", T0), ("a", "same", T0), ("c", "other", T0)], "path string, text string, parsed_timestamp timestamp"
+    )
+    rows = feat.duplicate_texts(parsed).collect()
+    assert [(r.documents, r.paths, r.chars) for r in rows] == [(2, ["a", "b"], 4)]
