@@ -86,7 +86,7 @@ def option_lists(features: DataFrame) -> DataFrame:
 
 
 def spec_card(features: DataFrame) -> DataFrame:
-    """The reference product card: one row from the product whose text sorts last.
+    """The product card: one row from the product whose text sorts last.
 
     Ties go to the smallest path. The top-1 is a bounded ordered take; the global
     aggregate around it always yields exactly one row, so an empty table gives the

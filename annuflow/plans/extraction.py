@@ -187,7 +187,7 @@ def ensure_rate_column(spark: SparkSession, features: DataFrame, table: str | No
 
 
 def refresh_spec_card(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The reference product card from the features table written by this run."""
+    """The product card from the features table written by this run."""
     features = build_feature_table(spark, base_dir, out_dir)
     return feat.spec_card(ensure_rate_column(spark, features))
 

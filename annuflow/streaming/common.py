@@ -22,7 +22,11 @@ def latest_per_key(log: DataFrame, keys: list[str], version: str = "version") ->
 
 def read_log(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
     """The committed rows of a sink folder, or an empty frame before the first commit."""
+    from pyspark.errors import AnalysisException
+
     try:
         return spark.read.schema(schema).parquet(sink_dir)
-    except Exception:
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
         return spark.createDataFrame([], schema)

@@ -6,6 +6,9 @@ import base64
 import datetime as dt
 import os
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from annuflow.operators import uploads as up
@@ -133,3 +136,17 @@ def test_long_names_get_a_stable_short_form():
     assert len(short.encode("utf-8")) <= MAX_NAME_BYTES and short.endswith(".pdf")
     assert physical_name(long_name) == short and physical_name("a.pdf") == "a.pdf"
     assert physical_name(long_name + "x") != short
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.binary(max_size=40), min_size=1, max_size=12), st.booleans())
+def test_decoding_inverts_base64(spark, payloads, strip_padding):
+    rows = []
+    for i, raw in enumerate(payloads):
+        text = base64.b64encode(raw).decode()
+        if strip_padding:
+            text = text.rstrip("=")
+        rows.append((1, i, 1, f"f{i}.pdf", "data:application/pdf;base64," + text, T[0]))
+    df = spark.createDataFrame(rows, "batch_id long, seq int, owner_id long, filename string, contents string, uploaded_at timestamp")
+    got = {r.seq: bytes(r.data) for r in up.decode_entries(up.upload_entries(df)).collect()}
+    assert got == dict(enumerate(payloads))
