@@ -21,6 +21,7 @@ from ..operators import features as feat
 from ..operators import inference as inf
 from ..operators import uploads as up
 from ..session import new_run_dir, prepare
+from ..sources.files import write_files
 from ..sources.tables import read_table, replace_table
 from .documents import PARSED_ENVELOPES_SQL as _ENVELOPES
 
@@ -86,11 +87,12 @@ def run_extraction(
 
     decoded = up.decode_entries(entries).persist()
     try:
-        replace_table(store_winners(decoded, store_root), f"{out_dir}/store_log")
+        store = replace_table(up.store_state(decoded, up.removal_events(removals, entries)), f"{out_dir}/store_files")
+        # The store receives the newest bytes of every name it holds at the end of the log.
+        held = up.winning_writes(decoded).join(store.select("filename"), "filename", "left_semi")
+        replace_table(write_files(held, store_root), f"{out_dir}/store_log")
         manifest = replace_table(up.manifest(decoded), f"{out_dir}/manifest")
         report.tables["manifest"] = manifest
-        evts = up.removal_events(removals, entries)
-        store = up.store_state(decoded, evts)
     finally:
         decoded.unpersist()
     scanned = store.where(F.col("visible") & F.col("supported")).select("path")
@@ -120,13 +122,6 @@ def run_extraction(
     return report
 
 
-def store_winners(decoded: DataFrame, store_root: str) -> DataFrame:
-    """Write the winning bytes of each name to the store; returns the per-file write log."""
-    from ..sources.files import write_files
-
-    return write_files(up.winning_writes(decoded), store_root)
-
-
 def extract_product_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole extraction over the raw tables and return the features table it wrote."""
     out = out_dir or new_run_dir(spark, "extract")
@@ -142,7 +137,8 @@ def extract_product_features(spark: SparkSession, base_dir: str, out_dir: str |
     replace_table(report.to_frame(spark), f"{out}/run_report")
     if "features" in report.tables:
         return report.tables["features"]
-    return feat.feature_table(inf.responses(report.tables.get("parsed", _parsed(spark, base_dir)).limit(0), inf.latest_answers(read_table(spark, base_dir, "model_calls"))))
+    # The run stopped before inference: no feature rows, with the table's columns.
+    return _features(spark, base_dir).limit(0)
 
 
 def build_response_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
