@@ -150,3 +150,15 @@ def test_decoding_inverts_base64(spark, payloads, strip_padding):
     df = spark.createDataFrame(rows, "batch_id long, seq int, owner_id long, filename string, contents string, uploaded_at timestamp")
     got = {r.seq: bytes(r.data) for r in up.decode_entries(up.upload_entries(df)).collect()}
     assert got == dict(enumerate(payloads))
+
+
+def test_visible_matches_what_the_directory_scan_sees(spark, tmp_path):
+    from annuflow.sources.files import list_documents
+
+    uploads, removals = _frames(spark)
+    entries = up.upload_entries(uploads)
+    decoded = up.decode_entries(entries)
+    store_uploads(decoded, str(tmp_path / "store"), str(tmp_path / "out"))
+    scanned = {os.path.basename(r.path) for r in list_documents(spark, str(tmp_path / "store")).collect()}
+    expected = {r.filename for r in up.store_state(decoded, up.removal_events(removals.limit(0), entries)).collect() if r.visible}
+    assert scanned == expected
