@@ -38,31 +38,43 @@ def _update(key, batches, state):
     (owner_id,) = key
     if state.exists:
         seeds_raw, events_raw, live_raw, applied, version = state.get
-        seeds, events, live = json.loads(seeds_raw), json.loads(events_raw), json.loads(live_raw)
+        seeds, live = json.loads(seeds_raw), json.loads(live_raw)
     else:
-        seeds, events, live, applied, version = None, [], None, None, 0
-    seen = {e[0] for e in events}
-    new = []
+        seeds, events_raw, live, applied, version = None, "[]", None, None, 0
+    incoming = {}
     for pdf in batches:
         for eid, num, action, field, init in zip(pdf["event_id"], pdf["scenario_num"], pdf["action"], pdf["field"], pdf["init"]):
             if seeds is None:
                 saved = json.loads(init) if isinstance(init, str) else []
                 seeds = [[o["n"], [o["s"], o["g"], o["r"]]] for o in saved]
-            eid = int(eid)
-            if eid in seen:
-                continue
-            seen.add(eid)
-            new.append([eid, None if pd.isna(num) else int(num), action, field])
-    new.sort()
-    if live is not None and applied is not None and new and new[0][0] > applied:
+            incoming.setdefault(int(eid), [int(eid), None if pd.isna(num) else int(num), action, field])
+    new = [incoming[k] for k in sorted(incoming)]
+    if new and live is not None and applied is not None and new[0][0] > applied:
+        # Only edits newer than everything applied: none can be a repeat or late, so they
+        # fold onto the current values and join the stored log without re-reading it.
         live = _fold(seeds, new, start=live)
-        events.extend(new)
-    else:
-        events = sorted(events + new)
-        live = _fold(seeds, events)
-    applied = events[-1][0] if events else applied
+        tail = json.dumps(new)[1:]
+        events_raw = "[" + tail if events_raw == "[]" else events_raw[:-1] + ", " + tail
+    elif new:
+        events = json.loads(events_raw)
+        seen = {e[0] for e in events}
+        fresh = [e for e in new if e[0] not in seen]
+        if fresh:
+            events = sorted(events + fresh)
+            events_raw = json.dumps(events)
+            if live is not None and applied is not None and fresh[0][0] > applied:
+                live = _fold(seeds, fresh, start=live)
+            else:
+                live = _fold(seeds, events)
+        elif live is None:
+            live = _fold(seeds, events)
+    if live is None:
+        live = _fold(seeds or [], [])
+    if new:
+        newest = new[-1][0]
+        applied = newest if applied is None else max(applied, newest)
     version += 1
-    state.update((json.dumps(seeds), json.dumps(events), json.dumps(live), applied, version))
+    state.update((json.dumps(seeds or []), events_raw, json.dumps(live), applied, version))
     rows = [(owner_id, version, num, v[0], v[1], v[2]) for num, v in live]
     # An owner left with no scenario is still a version: one marker row.
     rows = rows or [(owner_id, version, None, None, None, None)]
