@@ -76,6 +76,14 @@ def test_replay_family_matches_a_plain_loop(spark, scale):
         for field, value in (("surrender_period", str(s)), ("guarantee_period", str(g)), ("min_interest_rate", f"{r:.2f}")):
             hist[(field, value)] = hist.get((field, value), 0) + 1
     assert {(r.field, r.value): r.scenarios for r in scenarios.scenario_value_histogram(spark, base).collect()} == hist
+    from annuflow.operators import scenarios as sc
+    from annuflow.sources.tables import read_table
+
+    split = sc.replay(sc.default_scenarios(read_table(spark, base, "scenarios")), read_table(spark, base, "scenario_events"), 0)
+    assert {(r.owner_id, r.scenario_num): (r.surrender_period, r.guarantee_period, r.min_interest_rate)
+            for r in sc.replay_state(split).collect()} == state
+    assert {r.event_id: r.reason for r in sc.ignored_events(split).collect()} == reasons
+    assert {(r.field, r.direction): [r.steps, r.clamped] for r in sc.clamp_counts(split).collect()} == clamps
 
 
 @pytest.mark.parametrize("scale", SCALES)
