@@ -113,12 +113,3 @@ def test_append_exchanges_numbers_new_turns(spark):
         (1, 3, "user", "q1"), (1, 4, "assistant", "a1"), (1, 5, "user", "q1"), (1, 6, "assistant", "a1 again"),
         (2, 0, "user", "first"), (2, 1, "assistant", "hi"),
     ]
-
-
-def test_statement_timeout_and_parameters(spark):
-    from annuflow.sources.sql import run_sql
-
-    df = run_sql(spark, "SELECT :x + 1 AS y", {"x": 41})
-    assert df.collect()[0].y == 42
-    with pytest.raises(Exception):
-        run_sql(spark, "SELECT count(*) FROM range(0, 100000000000) a", timeout=1)

@@ -1,0 +1,21 @@
+"""Statements with bound parameters, a timeout, and in-order batches."""
+
+from __future__ import annotations
+
+import pytest
+
+from annuflow.sources.sql import run_sql, run_sql_batch
+
+
+def test_statement_timeout_and_parameters(spark):
+    df = run_sql(spark, "SELECT :x + 1 AS y", {"x": 41})
+    assert df.collect()[0].y == 42
+    with pytest.raises(Exception):
+        run_sql(spark, "SELECT count(*) FROM range(0, 100000000000) a", timeout=1)
+
+
+def test_batch_runs_in_order_and_stops_at_first_failure(spark):
+    out = run_sql_batch(spark, ["SELECT 1 AS a", "SELECT 2 AS a"])
+    assert [df.collect()[0].a for df in out] == [1, 2]
+    with pytest.raises(Exception):
+        run_sql_batch(spark, ["SELECT 1 AS a", "SELECT * FROM no_such_table_anywhere", "SELECT 3 AS a"])
