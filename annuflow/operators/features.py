@@ -181,3 +181,26 @@ def duplicate_texts(parsed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("documents"), F.first("chars").alias("chars"), F.sort_array(F.collect_list("path")).alias("paths")
     )
     return groups.where(F.col("documents") >= 2)
+
+
+def fill_by_endpoint_week(features: DataFrame, model_calls: DataFrame) -> DataFrame:
+    """Per model endpoint, ISO week (UTC, Monday start) of the answering call and feature:
+    documents, documents with the feature extracted, and the share.
+
+    The answering call of a path is its latest document call, the one the features came from.
+    """
+    from ..functions.timex import utc_date
+
+    latest = (
+        model_calls.where((F.col("call_kind") == "document") & F.col("path").isNotNull())
+        .groupBy("path")
+        .agg(F.max(F.struct("called_at", "call_id", "endpoint")).alias("c"))
+        .select("path", F.col("c.endpoint").alias("endpoint"), utc_date(F.col("c.called_at")).alias("day"))
+    )
+    monday = F.date_sub(F.col("day"), (F.dayofweek(F.col("day")) + 5) % 7)
+    rows = features.join(latest, "path").withColumn("week_start", monday)
+    pairs = ", ".join(f"'{n}', `{n}` IS NOT NULL" for n in FEATURE_NAMES)
+    long = rows.selectExpr("endpoint", "week_start", f"stack({len(FEATURE_NAMES)}, {pairs}) AS (feature, filled)")
+    return long.groupBy("endpoint", "week_start", "feature").agg(
+        F.count(F.lit(1)).alias("documents"), F.count_if("filled").alias("filled")
+    ).withColumn("share", F.col("filled") / F.col("documents"))

@@ -223,6 +223,12 @@ def list_feature_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return feat.list_value_counts(_features(spark, base_dir))
 
 
+def feature_fill_by_endpoint_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature fill rates per model endpoint and week of the answering call."""
+    prepare(spark)
+    return feat.fill_by_endpoint_week(_features(spark, base_dir), read_table(spark, base_dir, "model_calls"))
+
+
 def format_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     return feat.preview_rows(_features(spark, base_dir))
@@ -446,3 +452,17 @@ def _with_store(sql: str) -> str:
 EXTRACT_PRODUCT_FEATURES_SQL = _with_store(FEATURE_ROWS_SQL) + """
 SELECT f.* FROM feats f JOIN store s ON s.path = f.path AND s.visible AND s.supported
 """
+
+FEATURE_FILL_BY_ENDPOINT_WEEK_SQL = FEATURE_ROWS_SQL + """
+, answered_by AS (
+  SELECT path, endpoint, CAST(timezone('UTC', called_at) AS DATE) AS day FROM model_calls
+  WHERE call_kind = 'document' AND path IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY called_at DESC, call_id DESC) = 1
+), rows AS (
+  SELECT f.*, a.endpoint, CAST(date_trunc('week', a.day) AS DATE) AS week_start FROM feats f JOIN answered_by a USING (path)
+)
+""" + " UNION ALL ".join(
+    f"SELECT endpoint, week_start, '{n}' AS feature, count(*) AS documents, count({n}) AS filled, "
+    f"count({n}) / count(*) AS share FROM rows GROUP BY endpoint, week_start"
+    for n, _ in FEATURES
+)

@@ -32,6 +32,7 @@ _extend(uploads, [
 _extend(extraction, [
     "probe_model", "latest_probe_status", "model_error_summary", "model_retry_stats", "model_calls_daily",
     "build_feature_table", "feature_coverage", "list_feature_value_counts", "format_option_lists",
+    "feature_fill_by_endpoint_week",
     "format_feature_table", "response_json_anomalies", "refresh_spec_card",
 ])
 _extend(scenarios, [

@@ -123,3 +123,19 @@ def test_duplicate_texts(spark):
     )
     rows = feat.duplicate_texts(parsed).collect()
     assert [(r.documents, r.paths, r.chars) for r in rows] == [(2, ["a", "b"], 4)]
+
+
+def test_fill_by_endpoint_week_uses_the_answering_call(spark):
+    schema = "path string, " + ", ".join(f"{n} {'array<string>' if is_list else 'string'}" for n, is_list in feat.FEATURES)
+    base = {n: None for n, _ in feat.FEATURES}
+    features = spark.createDataFrame([dict(base, path="p", guarantee_period="5 years")], schema)
+    calls = spark.createDataFrame(
+        [
+            (1, "document", "p", "old", dt.datetime(2025, 12, 1), "{}", None),
+            (2, "document", "p", "new", dt.datetime(2026, 1, 4, 23), "{}", None),  # a Sunday
+        ],
+        "call_id long, call_kind string, path string, endpoint string, called_at timestamp, result string, error_message string",
+    )
+    rows = {r.feature: (r.endpoint, r.week_start, r.documents, r.filled) for r in feat.fill_by_endpoint_week(features, calls).collect()}
+    assert rows["guarantee_period"] == ("new", dt.date(2025, 12, 29), 1, 1)
+    assert rows["issue_ages"] == ("new", dt.date(2025, 12, 29), 1, 0) and len(rows) == 11
