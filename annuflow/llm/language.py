@@ -42,8 +42,8 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     points = np.where(letter, points, 0)
     points = np.concatenate([[0], points[letter | np.concatenate([[True], letter[:-1]])], [0]]).astype(np.uint32)
     one = points * np.uint32(40503)
-    two = (one[:-1] ^ (one[:-1] >> np.uint32(7))) * np.uint32(31) + one[1:]
-    three = (two[:-1] ^ (two[:-1] >> np.uint32(5))) * np.uint32(37) + one[2:]
+    two = (one[:-1] ^ (one[:-1] >> np.uint32(7))) * np.uint32(31) + one[1:] + np.uint32(2)
+    three = (two[:-1] ^ (two[:-1] >> np.uint32(5))) * np.uint32(37) + one[2:] + np.uint32(3)
     inside = points != 0
     grams = np.concatenate([one[inside], two[inside[:-1] | inside[1:]], three[inside[1:-1]]])
     grams = np.sort((grams ^ (grams >> np.uint32(16))).astype(np.uint16))
