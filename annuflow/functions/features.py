@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .jsonx import one_value
+
 
 # The features, in table order, with whether each is a list of strings.
 FEATURES = (
@@ -52,13 +54,18 @@ def answer_fields(response: Column) -> Column:
     return F.from_json(response, ANSWER_SCHEMA)
 
 
-def feature_from_answer(fields: Column, is_obj: Column, name: str, is_list: bool) -> Column:
+def feature_from_answer(answer: Column, fields: Column, is_obj: Column, name: str, is_list: bool) -> Column:
     """Feature ``name`` from the parsed answer; NULL unless the answer is one JSON object.
 
-    A list feature takes the items of a JSON array, or of a JSON string that holds one.
+    A list feature takes a JSON array whose items are all strings or null, or a JSON string that holds
+    one; anything else gives NULL. Numbers keep all their digits.
     """
     text = fields[name]
-    value = F.from_json(text, "array<string>") if is_list else text
+    if is_list:
+        value = F.when(F.schema_of_variant(one_value(text)).isin("ARRAY<STRING>", "ARRAY<VOID>"), F.from_json(text, "array<string>"))
+    else:
+        exact = F.try_variant_get(answer, f"$.{name}", "variant")
+        value = F.when(F.schema_of_variant(exact).startswith("DECIMAL"), exact.cast("string")).otherwise(text)
     return F.when(is_obj, value)
 
 

@@ -35,7 +35,7 @@ def feature_table(responses: DataFrame) -> DataFrame:
         "_fields", answer_fields(F.col("response"))
     )
     obj = is_object(F.col("v"))
-    cols = [feature_from_answer(F.col("_fields"), obj, name, is_list).alias(name) for name, is_list in FEATURES]
+    cols = [feature_from_answer(F.col("v"), F.col("_fields"), obj, name, is_list).alias(name) for name, is_list in FEATURES]
     return ok.select("path", "input", F.col("error").cast("string").alias("error"), *cols, F.col("response").alias("features"))
 
 
@@ -130,11 +130,9 @@ def list_value_counts(features: DataFrame) -> DataFrame:
     count equals the number of distinct products; map-side partial counts keep a very
     common value from gathering its rows in one task.
     """
-    parts = [
-        features.select(F.lit(name).alias("feature"), F.explode(F.array_distinct(F.col(name))).alias("value"))
-        for name in LIST_FEATURES
-    ]
-    items = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    lists = F.array(*[F.struct(F.lit(name).alias("feature"), F.array_distinct(F.col(name)).alias("items")) for name in LIST_FEATURES])
+    held = features.select(F.explode(lists).alias("list"))
+    items = held.select("list.feature", F.explode("list.items").alias("value"))
     return (
         items.where(F.col("value").isNotNull() & (F.col("value") != ""))
         .groupBy("feature", "value")
@@ -164,23 +162,15 @@ def json_anomalies(responses: DataFrame) -> DataFrame:
     )
 
 
-def preview(df: DataFrame, columns: list[str], n: int, order: list[str] | None = None) -> DataFrame:
-    """A sample of ``n`` rows for a person to read; ``order`` makes it repeatable."""
-    picked = df.select(*columns)
-    return (picked.orderBy(*order) if order else picked).limit(n)
-
-
 def duplicate_texts(parsed: DataFrame) -> DataFrame:
-    """Groups of documents whose parsed text is identical, keyed by a SHA-256 of the text.
+    """Documents whose parsed text another document has too: one row per path, with the text's SHA-256.
 
-    Only the 32-byte digest is shuffled, never the text; each group lists its paths in
-    order. A document whose text repeats costs a second model call for the same answer.
+    Only the digest is shuffled, never the text, and a text shared by any number of documents is
+    never one row. A document whose text repeats costs a second model call for the same answer.
     """
     keyed = parsed.select("path", F.sha2(F.col("text"), 256).alias("text_sha256"), F.length("text").alias("chars"))
-    groups = keyed.groupBy("text_sha256").agg(
-        F.count(F.lit(1)).alias("documents"), F.first("chars").alias("chars"), F.sort_array(F.collect_list("path")).alias("paths")
-    )
-    return groups.where(F.col("documents") >= 2)
+    groups = keyed.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= 2)
+    return keyed.join(groups, "text_sha256").select("text_sha256", "path", "documents", "chars")
 
 
 def fill_by_endpoint_week(features: DataFrame, model_calls: DataFrame) -> DataFrame:

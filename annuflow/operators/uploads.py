@@ -25,15 +25,26 @@ from ..functions.ordered import running_max
 from ..functions.timex import utc_date
 
 # Characters of the standard base64 alphabet, with up to two padding characters.
-BASE64_PAYLOAD = r"^[A-Za-z0-9+/]*={0,2}$"
+BASE64_PAYLOAD = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def upload_entries(uploads: DataFrame) -> DataFrame:
-    """Distinct upload entries; logged client retries are exact copies of one entry.
+    """One row per upload entry; rows equal in ``(batch_id, seq)`` are logged client retries.
 
-    Copies are whole-row equal, so a hash ``distinct`` removes them map-side first.
+    Columns that a job doesn't use, such as the file contents, are not read.
     """
-    return uploads.distinct()
+    return uploads.dropDuplicates(["batch_id", "seq"])
+
+
+def entry_outcomes(uploads: DataFrame) -> DataFrame:
+    """Every upload entry's status, stored length and content hash, without the file contents.
+
+    They are worked out while the rows are read, so no contents are shuffled to find copies.
+    """
+    small = decode_entries(uploads).select(
+        "batch_id", "seq", "owner_id", "filename", "uploaded_at", "store_error", "status", "length", "version"
+    )
+    return upload_entries(small)
 
 
 def decode_entries(entries: DataFrame) -> DataFrame:
@@ -59,6 +70,7 @@ def decode_entries(entries: DataFrame) -> DataFrame:
         )
         .withColumn("status", F.when(F.col("store_error").isNull(), F.lit("uploaded")).otherwise(F.lit("failed")))
         .withColumn("length", F.when(F.col("status") == "uploaded", F.octet_length("data").cast("long")))
+        .withColumn("version", F.sha2(F.col("data"), 256))
     )
 
 
@@ -76,18 +88,19 @@ def manifest(decoded: DataFrame) -> DataFrame:
     )
 
 
-def winning_writes(decoded: DataFrame) -> DataFrame:
-    """The last successful write of each name (latest ``uploaded_at``, then highest batch and seq).
+def winning_writes(outcomes: DataFrame, uploads: DataFrame) -> DataFrame:
+    """``filename, data`` of the last successful write of each name (latest ``uploaded_at``, then highest batch and seq).
 
-    Only the small ordering key is aggregated; the bytes join back 1:1, so a name written
-    many times never gathers its payloads in one task.
+    The winners are chosen from the small ``outcomes`` (see `entry_outcomes`); only their rows of
+    ``uploads`` are decoded. A logged retry of a winner gives the same file once more.
     """
-    ok = decoded.where(F.col("status") == "uploaded")
-    last = ok.groupBy("filename").agg(F.max(F.struct("uploaded_at", "batch_id", "seq")).alias("w"))
-    return ok.join(
-        last.select("filename", F.col("w.uploaded_at").alias("uploaded_at"), F.col("w.batch_id").alias("batch_id"), F.col("w.seq").alias("seq")),
-        ["filename", "uploaded_at", "batch_id", "seq"],
+    last = (
+        outcomes.where(F.col("status") == "uploaded")
+        .groupBy("filename")
+        .agg(F.max(F.struct("uploaded_at", "batch_id", "seq")).alias("w"))
+        .select("w.batch_id", "w.seq")
     )
+    return decode_entries(uploads.join(last, ["batch_id", "seq"], "left_semi")).select("filename", "data")
 
 
 def removal_events(removals: DataFrame, entries: DataFrame) -> DataFrame:
@@ -224,7 +237,7 @@ def name_conflicts(decoded: DataFrame) -> DataFrame:
         ok.groupBy("filename")
         .agg(
             F.count(F.lit(1)).alias("writes"),
-            F.count_distinct(F.sha2(F.col("data"), 256)).alias("versions"),
+            F.count_distinct("version").alias("versions"),
             F.min("uploaded_at").alias("first_at"),
             F.max("uploaded_at").alias("last_at"),
             F.max(F.struct("uploaded_at", "batch_id", "seq")).alias("w"),

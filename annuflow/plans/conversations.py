@@ -59,6 +59,15 @@ def conversation_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return cv.conversation_stats(_messages(spark, base_dir))
 
 
+def append_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every conversation's log after its newest question and the answer to it were appended."""
+    messages = _messages(spark, base_dir)
+    newest = cv.questions(messages).groupBy("conv_id").agg(F.max("turn").alias("newest"))
+    log = cv.submitted(messages).join(newest, "conv_id", "left").where("newest IS NULL OR turn < newest")
+    asked = cv.answers(cv.question_answers(messages)).join(newest, "conv_id").where("turn = newest")
+    return cv.append_exchanges(log, asked.select("conv_id", F.lit(0).alias("seq"), "question", "answer"))
+
+
 def approx_message_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return cv.length_quantiles(_messages(spark, base_dir))
 

@@ -44,11 +44,11 @@ def parse_documents(spark: SparkSession, base_dir: str, buckets: int | None = No
     from ..operators import uploads as up
 
     prepare(spark)
-    entries = up.upload_entries(read_table(spark, base_dir, "uploads"))
-    decoded = up.decode_entries(entries)
-    removals = up.removal_events(read_table(spark, base_dir, "file_removals"), entries)
-    scanned = up.store_state(decoded, removals).where(F.col("visible") & F.col("supported")).select("path", "modified_at")
-    files = up.winning_writes(decoded).select(up.store_path(F.col("filename")).alias("path"), "data")
+    uploads = read_table(spark, base_dir, "uploads")
+    outcomes = up.entry_outcomes(uploads)
+    removals = up.removal_events(read_table(spark, base_dir, "file_removals"), up.upload_entries(uploads))
+    scanned = up.store_state(outcomes, removals).where(F.col("visible") & F.col("supported")).select("path", "modified_at")
+    files = up.winning_writes(outcomes, uploads).select(up.store_path(F.col("filename")).alias("path"), "data")
     stored = files.join(scanned, "path", "left_semi")
     n = buckets or spark.sparkContext.defaultParallelism
     return docs.parse_text_files(docs.spread_by_path(stored, n))
@@ -59,9 +59,7 @@ def duplicate_brochures(spark: SparkSession, base_dir: str) -> DataFrame:
     from ..operators.features import duplicate_texts
 
     prepare(spark)
-    return duplicate_texts(docs.parsed_documents(read_table(spark, base_dir, "parse_results"))).select(
-        "text_sha256", "documents", "chars", F.array_join("paths", ", ").alias("paths")
-    )
+    return duplicate_texts(docs.parsed_documents(read_table(spark, base_dir, "parse_results")))
 
 
 def path_buckets(spark: SparkSession, base_dir: str, buckets: int = 4) -> DataFrame:
@@ -126,7 +124,8 @@ DUPLICATE_BROCHURES_SQL = PARSED_ENVELOPES_SQL + """
   SELECT path, string_agg(content, chr(10) || chr(10) ORDER BY idx) AS text
   FROM exploded WHERE content IS NOT NULL GROUP BY path
 )
-SELECT sha256(text) AS text_sha256, count(*) AS documents, any_value(length(text)) AS chars,
-  string_agg(path, ', ' ORDER BY path) AS paths
-FROM texts GROUP BY 1 HAVING count(*) >= 2
+SELECT * FROM (
+  SELECT sha256(text) AS text_sha256, path, count(*) OVER (PARTITION BY sha256(text)) AS documents, length(text) AS chars
+  FROM texts
+) WHERE documents >= 2
 """

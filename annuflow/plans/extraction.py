@@ -85,16 +85,13 @@ def run_extraction(
     invalid = checks.where(~F.col("valid")).count()
     report.add("validate", "ok" if invalid == 0 else "invalid_batches", invalid)
 
-    decoded = up.decode_entries(entries).persist()
-    try:
-        store = replace_table(up.store_state(decoded, up.removal_events(removals, entries)), f"{out_dir}/store_files")
-        # The store receives the newest bytes of every name it holds at the end of the log.
-        held = up.winning_writes(decoded).join(store.select("filename"), "filename", "left_semi")
-        replace_table(write_files(held, store_root), f"{out_dir}/store_log")
-        manifest = replace_table(up.manifest(decoded), f"{out_dir}/manifest")
-        report.tables["manifest"] = manifest
-    finally:
-        decoded.unpersist()
+    outcomes = up.entry_outcomes(uploads)
+    store = replace_table(up.store_state(outcomes, up.removal_events(removals, entries)), f"{out_dir}/store_files")
+    # The store receives the newest bytes of every name it holds at the end of the log.
+    held = up.winning_writes(outcomes.join(store.select("filename"), "filename", "left_semi"), uploads)
+    replace_table(write_files(held, store_root).distinct(), f"{out_dir}/store_log")
+    manifest = replace_table(up.manifest(outcomes), f"{out_dir}/manifest")
+    report.tables["manifest"] = manifest
     scanned = store.where(F.col("visible") & F.col("supported")).select("path")
     report.add("store", "ok", manifest.where(F.col("status") == "uploaded").count())
 

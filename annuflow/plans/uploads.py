@@ -10,8 +10,8 @@ from ..sources.files import delete_written_files, write_files
 from ..sources.tables import read_table, replace_table
 
 
-def _decoded(spark: SparkSession, base_dir: str) -> DataFrame:
-    return up.decode_entries(up.upload_entries(read_table(spark, base_dir, "uploads")))
+def _outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return up.entry_outcomes(read_table(spark, base_dir, "uploads"))
 
 
 def _removals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -19,61 +19,54 @@ def _removals(spark: SparkSession, base_dir: str) -> DataFrame:
     return up.removal_events(read_table(spark, base_dir, "file_removals"), entries)
 
 
-def store_uploads(decoded: DataFrame, store_root: str, out_dir: str) -> DataFrame:
+def store_uploads(uploads: DataFrame, store_root: str, out_dir: str) -> DataFrame:
     """Write the winning bytes of every name to the store and the manifest table; return the manifest."""
-    log = write_files(up.winning_writes(decoded), store_root)
-    replace_table(log, f"{out_dir}/store_log")
-    return replace_table(up.manifest(decoded), f"{out_dir}/manifest")
+    outcomes = up.entry_outcomes(uploads)
+    replace_table(write_files(up.winning_writes(outcomes, uploads), store_root).distinct(), f"{out_dir}/store_log")
+    return replace_table(up.manifest(outcomes), f"{out_dir}/manifest")
 
 
 def ingest_uploads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode every upload entry, store the files under their names and return the manifest."""
     prepare(spark)
     out = out_dir or new_run_dir(spark, "ingest")
-    decoded = _decoded(spark, base_dir).persist()
-    try:
-        return store_uploads(decoded, f"{out}/store", out)
-    finally:
-        decoded.unpersist()
+    return store_uploads(read_table(spark, base_dir, "uploads"), f"{out}/store", out)
 
 
 def list_store_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """The store after all uploads and removals, ordered by path, with scan visibility."""
-    return up.store_state(_decoded(spark, base_dir), _removals(spark, base_dir)).orderBy("path")
+    return up.store_state(_outcomes(spark, base_dir), _removals(spark, base_dir)).orderBy("path")
 
 
 def remove_uploaded_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply remove clicks: delete the files they name and rewrite the manifest without their entries."""
     prepare(spark)
     out = out_dir or new_run_dir(spark, "remove")
-    decoded = _decoded(spark, base_dir).persist()
-    try:
-        removals = _removals(spark, base_dir)
-        manifest = store_uploads(decoded, f"{out}/store", out)
-        outcomes = replace_table(up.removal_outcomes(decoded, removals), f"{out}/removals")
-        held = up.store_state(decoded, removals).select("filename")
-        gone = outcomes.where("deleted").select("filename").distinct().join(held, "filename", "left_anti")
-        replace_table(delete_written_files(gone, f"{out}/store"), f"{out}/delete_log")
-        replace_table(up.manifest_after_removals(manifest, removals), f"{out}/manifest_after_removals")
-        return outcomes
-    finally:
-        decoded.unpersist()
+    uploads = read_table(spark, base_dir, "uploads")
+    manifest = store_uploads(uploads, f"{out}/store", out)
+    outcomes, removals = up.entry_outcomes(uploads), _removals(spark, base_dir)
+    clicks = replace_table(up.removal_outcomes(outcomes, removals), f"{out}/removals")
+    held = up.store_state(outcomes, removals).select("filename")
+    gone = clicks.where("deleted").select("filename").distinct().join(held, "filename", "left_anti")
+    replace_table(delete_written_files(gone, f"{out}/store"), f"{out}/delete_log")
+    replace_table(up.manifest_after_removals(manifest, removals), f"{out}/manifest_after_removals")
+    return clicks
 
 
 def store_usage_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files, bytes and visible files of the final store per extension."""
-    return up.usage_by_type(up.store_state(_decoded(spark, base_dir), _removals(spark, base_dir)))
+    return up.usage_by_type(up.store_state(_outcomes(spark, base_dir), _removals(spark, base_dir)))
 
 
 def upload_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Names written more than once, with the entry whose bytes the store keeps."""
-    return up.name_conflicts(_decoded(spark, base_dir))
+    return up.name_conflicts(_outcomes(spark, base_dir))
 
 
 def upload_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the entries that cannot reach the parser, with reasons, as their own table."""
     out = out_dir or new_run_dir(spark, "upload-quarantine")
-    return replace_table(up.quarantine(_decoded(spark, base_dir)), f"{out}/upload_quarantine")
+    return replace_table(up.quarantine(_outcomes(spark, base_dir)), f"{out}/upload_quarantine")
 
 
 def validate_upload_batches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,17 +76,17 @@ def validate_upload_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upload_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per batch: entries, stored entries and whether all were stored."""
-    return up.batch_summary(_decoded(spark, base_dir))
+    return up.batch_summary(_outcomes(spark, base_dir))
 
 
 def owner_upload_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and day: batches, files, outcomes and stored bytes."""
-    return up.owner_daily_activity(_decoded(spark, base_dir))
+    return up.owner_daily_activity(_outcomes(spark, base_dir))
 
 
 def pending_parse_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored brochures the parser has not handled since their last write."""
-    store = up.store_state(_decoded(spark, base_dir), _removals(spark, base_dir))
+    store = up.store_state(_outcomes(spark, base_dir), _removals(spark, base_dir))
     return up.pending_parse(store, read_table(spark, base_dir, "parse_results"))
 
 

@@ -121,8 +121,8 @@ def test_duplicate_texts(spark):
     parsed = spark.createDataFrame(
         [("b", "same", T0), ("a", "same", T0), ("c", "other", T0)], "path string, text string, parsed_timestamp timestamp"
     )
-    rows = feat.duplicate_texts(parsed).collect()
-    assert [(r.documents, r.paths, r.chars) for r in rows] == [(2, ["a", "b"], 4)]
+    rows = sorted((r.path, r.documents, r.chars) for r in feat.duplicate_texts(parsed).collect())
+    assert rows == [("a", 2, 4), ("b", 2, 4)]
 
 
 def test_fill_by_endpoint_week_uses_the_answering_call(spark):

@@ -88,8 +88,7 @@ def test_store_keeps_latest_write_and_applies_removals(spark):
 
 def test_store_files_round_trip(spark, tmp_path):
     uploads, _ = _frames(spark)
-    decoded = up.decode_entries(up.upload_entries(uploads))
-    store_uploads(decoded, str(tmp_path / "store"), str(tmp_path / "out"))
+    store_uploads(uploads, str(tmp_path / "store"), str(tmp_path / "out"))
     files = sorted(os.listdir(tmp_path / "store"))
     assert files == ["B.PDF", "_hidden.pdf", "a.pdf", "empty.pdf", "g.pdf"]
     assert (tmp_path / "store" / "a.pdf").read_bytes() == b"second a"
