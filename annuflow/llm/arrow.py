@@ -21,6 +21,9 @@ ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 
+#: Rows sent to a Python worker at once. Spark's default of 10,000 takes much memory where texts are long.
+ROWS_PER_BATCH = 1_000
+
 #: Rows turned into Python objects at once, so that a batch of very long texts stays small.
 SLICE = 256
 
@@ -50,6 +53,7 @@ def map_column(
     That function takes some hundred values and gives a tuple for each. ``build`` runs once per task, so it can load a model. Other columns of ``df`` are never read.
     """
     kinds = {f.name: f.dataType.simpleString() for f in df.schema.fields if f.name in keys}
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
 
     def run(batches):
         convert = build()
