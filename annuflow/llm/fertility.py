@@ -163,11 +163,13 @@ def judge_texts(
         .withColumn("length_class", F.floor(2 * F.log2(F.col("n_tokens") + 1)).cast("int"))
     )
     group = ["language", "length_class"]
+    # Written first: the few bands are then joined by their measured size, not by moving a whole language to one task.
+    limits = stored(band_limits(judged.where(~F.col("base_failed")), group, rules), "bands")
     inside = F.lit(True)
     for m in rules:
         inside &= F.coalesce(F.col(m) >= F.col(f"{m}_low"), F.lit(True))
         inside &= F.coalesce(F.col(m) <= F.col(f"{m}_high"), F.lit(True))
-    return judged.join(band_limits(judged.where(~F.col("base_failed")), group, rules), group, "left").select(
+    return judged.join(limits, group, "left").select(
         F.col("doc_id").alias(key), *FIELDS, "base_failed", (~F.col("base_failed") & inside).alias("kept")
     )
 
