@@ -58,14 +58,17 @@ def feature_from_answer(answer: Column, fields: Column, is_obj: Column, name: st
     """Feature ``name`` from the parsed answer; NULL unless the answer is one JSON object.
 
     A list feature takes a JSON array whose items are all strings or null, or a JSON string that holds
-    one; anything else gives NULL. Numbers keep all their digits.
+    one; anything else gives NULL. Numbers are compact JSON text (``1.50`` gives ``1.5``, ``2000.0`` stays), long
+    ones with all their digits.
     """
     text = fields[name]
     if is_list:
         value = F.when(F.schema_of_variant(one_value(text)).isin("ARRAY<STRING>", "ARRAY<VOID>"), F.from_json(text, "array<string>"))
     else:
         exact = F.try_variant_get(answer, f"$.{name}", "variant")
-        value = F.when(F.schema_of_variant(exact).startswith("DECIMAL"), exact.cast("string")).otherwise(text)
+        digits = exact.cast("string")
+        same = F.coalesce(text.try_cast("decimal(38,18)") == digits.try_cast("decimal(38,18)"), F.lit(False))
+        value = F.when(F.schema_of_variant(exact).startswith("DECIMAL") & ~same, digits).otherwise(text)
     return F.when(is_obj, value)
 
 

@@ -1,4 +1,4 @@
-"""Reading the raw Parquet tables and writing stage tables."""
+"""Reading the raw Parquet tables, at once or as streams, and writing stage tables."""
 
 from __future__ import annotations
 
@@ -10,6 +10,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, base_dir: str, name: str, batch_bytes: int = 1 << 34) -> DataFrame:
+    """Stream the files of table ``name``, oldest first, about ``batch_bytes`` in a micro-batch."""
+    # A stream takes a single file only by a pattern, so the last letter is written as one.
+    files = f"{base_dir.rstrip('/')}/{name}.parque[t]"
+    schema = read_table(spark, base_dir, name).schema
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", str(batch_bytes)).parquet(files)
+
+
 def replace_table(df: DataFrame, location: str) -> DataFrame:
     """Write ``df`` as the new content of the table at ``location`` and read it back.
 

@@ -99,3 +99,10 @@ def test_sessions_split_at_half_an_hour(spark):
     df = spark.createDataFrame(clicks, "click_id long, owner_id long, action string, clicked_at timestamp")
     got = sorted((r.owner_id, r.seconds, r.clicks, r.presses) for r in sc.session_lengths(df).collect())
     assert got == [(1, 0.0, 2, 2), (1, 1770.0, 2, 1), (2, 0.0, 1, 0)]
+
+
+def test_numbers_are_compact_json_text(spark):
+    schema = "path string, input string, response string, error string, timestamp timestamp"
+    for written, shown in (("1.50", "1.5"), ("2000.0", "2000.0"), ("2000", "2000"), ("-0.10", "-0.1")):
+        answers = spark.createDataFrame([("p", "t", '{"minimum_premium": %s}' % written, None, T0)], schema)
+        assert feat.feature_table(answers).first().minimum_premium == shown
