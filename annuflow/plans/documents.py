@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import documents as docs
 from ..session import new_run_dir, prepare
 from ..sources.tables import read_table, replace_table
+from .uploads import scan_documents
 
 
 def build_parsed_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,26 +32,9 @@ def explode_parse_elements(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.document_items(read_table(spark, base_dir, "parse_results"))
 
 
-def parse_documents(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
-    """Parse every visible, supported file of the store (built from the uploads) into an envelope.
-
-    Files are spread over ``buckets`` partitions by their stable path bucket (by default
-    the session's default parallelism) before parsing, so a rerun puts each file on the
-    same bucket and one large batch of uploads never lands in a single task.
-    """
-    from pyspark.sql import functions as F
-
-    from ..operators import uploads as up
-
-    prepare(spark)
-    uploads = read_table(spark, base_dir, "uploads")
-    outcomes = up.entry_outcomes(uploads)
-    removals = up.removal_events(read_table(spark, base_dir, "file_removals"), up.upload_entries(uploads))
-    scanned = up.store_state(outcomes, removals).where(F.col("visible") & F.col("supported")).select("path", "modified_at")
-    files = up.winning_writes(outcomes, uploads).select(up.store_path(F.col("filename")).alias("path"), "data")
-    stored = files.join(scanned, "path", "left_semi")
-    n = buckets or spark.sparkContext.defaultParallelism
-    return docs.parse_text_files(docs.spread_by_path(stored, n))
+def parse_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse every visible, supported file of the store (built from the uploads) into an envelope."""
+    return docs.parse_text_files(scan_documents(spark, base_dir), data_col="content")
 
 
 def duplicate_brochures(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.paths import is_supported
 from ..operators import uploads as up
 from ..session import new_run_dir, prepare
+from ..sources import files
 from ..sources.files import delete_written_files, write_files
 from ..sources.tables import read_table, replace_table
 
@@ -53,6 +56,13 @@ def remove_uploaded_files(spark: SparkSession, base_dir: str, out_dir: str | Non
     return clicks
 
 
+def scan_documents(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The brochures that a parse run reads: path, length and bytes of every supported file left in the store."""
+    out = out_dir or new_run_dir(spark, "scan")
+    remove_uploaded_files(spark, base_dir, out)
+    return files.scan_documents(spark, f"{out}/store").where(is_supported(F.col("path"))).select("path", "length", "content")
+
+
 def store_usage_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files, bytes and visible files of the final store per extension."""
     return up.usage_by_type(up.store_state(_outcomes(spark, base_dir), _removals(spark, base_dir)))

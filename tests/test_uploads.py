@@ -127,14 +127,18 @@ def test_pending_parse(spark):
     assert store.where(F.col("visible")).count() == 2
 
 
-def test_long_names_get_a_stable_short_form():
-    from annuflow.sources.files import MAX_NAME_BYTES, physical_name
-
-    long_name = "brochure_" + "é" * 200 + ".pdf"
-    short = physical_name(long_name)
-    assert len(short.encode("utf-8")) <= MAX_NAME_BYTES and short.endswith(".pdf")
-    assert physical_name(long_name) == short and physical_name("a.pdf") == "a.pdf"
-    assert physical_name(long_name + "x") != short
+def test_files_of_any_name_are_stored_and_read_back(spark, tmp_path):
+    from annuflow.sources.files import delete_written_files, scan_documents, write_files
+
+    names = ["a.pdf", "A.pdf", "brochure " + "é" * 300 + ".pdf", "x" * 200, "100%+1=2.png", "-+.jpg", "a%20b.pdf", "...", "x" * 400 + ".PDF"]
+    store = str(tmp_path / "store")
+    assert scan_documents(spark, store).count() == 0
+    rows = [(name, name.encode()) for name in names]
+    write_files(spark.createDataFrame(rows, "filename string, data binary"), store).collect()
+    kept = {r.path.removeprefix("/data/brochures/"): bytes(r.content) for r in scan_documents(spark, store).collect()}
+    assert kept == {name: data for name, data in rows if name != "..."}  # the scan skips hidden names
+    assert all(r.deleted for r in delete_written_files(spark.createDataFrame(rows, "filename string, data binary"), store).collect())
+    assert scan_documents(spark, store).count() == 0
 
 
 @settings(max_examples=5, deadline=None)
