@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +77,51 @@ def preview_rows(features: DataFrame) -> DataFrame:
     return features.select("path", *cols)
 
 
+def stage_preview(parsed: DataFrame, responses: DataFrame, features: DataFrame) -> DataFrame:
+    """The first rows of each stage table by path (two, one and ten), as one row per field: ``stage, path, field, value``."""
+    shown = [
+        ("parsed", parsed.select("path", "text"), 2),
+        ("responses", responses.select("path", "input", "response", "error"), 1),
+        ("features", preview_rows(features), 10),
+    ]
+    stages = []
+    for stage, rows, first in shown:
+        fields = F.array(*(F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in rows.columns[1:]))
+        stages.append(rows.orderBy("path").limit(first).select(F.lit(stage).alias("stage"), "path", F.inline(fields)))
+    return reduce(DataFrame.union, stages)
+
+
+# A number in worded terms, such as 25,000 or 3.5 or 1.0E7.
+NUMBER = r"[0-9]+(?:,[0-9]{3}(?![0-9]))*(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+TERM_TYPE = "decimal(18,4)"
+# Pricing terms: the feature each is worded in, and which of its numbers it is.
+TERMS = {
+    "minimum_premium": ("minimum_premium", 1),
+    "surrender_years": ("surrender_charge_schedule", 1),
+    "surrender_charge": ("surrender_charge_percentage", 1),
+    "guarantee_years": ("guarantee_period", 1),
+    "minimum_rate": ("guaranteed_minimum_interest_rate", 1),
+    "youngest_age": ("issue_ages", 1),
+    "oldest_age": ("issue_ages", 2),
+}
+
+
+def pricing_terms(features: DataFrame) -> DataFrame:
+    """Each product's worded terms as numbers with four decimals; NULL where a term has no number or too large a one.
+
+    A surrender charge schedule of "None" is zero years.
+    """
+
+    def number(feature: str, position: int) -> Column:
+        found = F.try_element_at(F.regexp_extract_all(feature, F.lit(NUMBER), F.lit(0)), F.lit(position))
+        return F.replace(found, F.lit(","), F.lit("")).try_cast(TERM_TYPE)
+
+    terms = {name: number(*where) for name, where in TERMS.items()}
+    no_charge = F.lower("surrender_charge_schedule") == "none"
+    terms["surrender_years"] = F.when(no_charge, F.lit(0).cast(TERM_TYPE)).otherwise(terms["surrender_years"])
+    return features.select("path", *(value.alias(name) for name, value in terms.items()))
+
+
 def option_lists(features: DataFrame) -> DataFrame:
     """The product card's option lists as display text."""
     return features.select(

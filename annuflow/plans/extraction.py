@@ -231,6 +231,19 @@ def format_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return feat.preview_rows(_features(spark, base_dir))
 
 
+def preview_stage_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first rows of the three extraction tables, to check a run at a glance."""
+    prepare(spark)
+    parsed = docs.parsed_documents(read_table(spark, base_dir, "parse_results"))
+    return feat.stage_preview(parsed, _responses(spark, base_dir), _features(spark, base_dir))
+
+
+def product_pricing_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every product's terms as numbers that pricing models and dashboards can compare."""
+    prepare(spark)
+    return feat.pricing_terms(_features(spark, base_dir))
+
+
 def format_option_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     return feat.option_lists(_features(spark, base_dir))

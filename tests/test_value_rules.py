@@ -106,3 +106,40 @@ def test_numbers_are_compact_json_text(spark):
     for written, shown in (("1.50", "1.5"), ("2000.0", "2000.0"), ("2000", "2000"), ("-0.10", "-0.1")):
         answers = spark.createDataFrame([("p", "t", '{"minimum_premium": %s}' % written, None, T0)], schema)
         assert feat.feature_table(answers).first().minimum_premium == shown
+
+
+def test_pricing_terms_read_numbers_from_words(spark):
+    from decimal import Decimal
+
+    # Terms are made up for the test.
+    names = ["minimum_premium", "surrender_charge_schedule", "surrender_charge_percentage", "guarantee_period",
+             "guaranteed_minimum_interest_rate", "issue_ages"]
+    rows = [
+        ("a", "$25,000", "NONE", "7% declining to 0%", "10 years", "3.5%", "18-85"),
+        ("b", "1.0E7", "7 years", None, "none", "0.00005", "from 18"),
+        ("c", "1,234,5678", "no charge", "1e14", "99999999999999.99994", "-2", "0-100"),
+    ]
+    df = spark.createDataFrame(rows, "path string, " + ", ".join(f"{n} string" for n in names))
+    got = {r.path: [None if v is None else Decimal(v).normalize() for v in list(r)[1:]] for r in feat.pricing_terms(df).collect()}
+    want = {
+        "a": [25000, 0, 7, 10, "3.5", 18, 85],
+        "b": [10_000_000, 7, None, None, "0.0001", 18, None],
+        "c": [1234, None, None, "99999999999999.9999", 2, 0, 100],
+    }
+    assert got == {path: [None if v is None else Decimal(v).normalize() for v in values] for path, values in want.items()}
+
+
+def test_stage_preview_shows_the_first_rows(spark):
+    from annuflow.functions.features import FEATURES
+
+    paths = [f"p{i:02d}" for i in range(12, 0, -1)]
+    parsed = spark.createDataFrame([(p, "text of " + p) for p in paths], "path string, text string")
+    responses = spark.createDataFrame([(p, "in", None, "failed") for p in paths], "path string, input string, response string, error string")
+    kinds = ", ".join(f"{name} {'array<string>' if is_list else 'string'}" for name, is_list in FEATURES)
+    features = spark.createDataFrame([(p, *[None] * len(FEATURES)) for p in paths], f"path string, {kinds}")
+    got = feat.stage_preview(parsed, responses, features).collect()
+    assert [tuple(r) for r in got if r.stage == "parsed"] == [("parsed", p, "text", "text of " + p) for p in ("p01", "p02")]
+    assert {tuple(r) for r in got if r.stage == "responses"} == {
+        ("responses", "p01", "input", "in"), ("responses", "p01", "response", None), ("responses", "p01", "error", "failed")
+    }
+    assert len({r.path for r in got if r.stage == "features"}) == 10 and len(got) == 2 + 3 + 100
