@@ -6,6 +6,8 @@ import base64
 import datetime as dt
 import random
 
+import pytest
+
 from annuflow.operators import conversations as cv
 from annuflow.operators import documents as docs
 from annuflow.operators import features as feat
@@ -127,7 +129,8 @@ def test_topic_stream_equals_batch(spark, tmp_path):
 UPL = "batch_id long, seq int, owner_id long, filename string, contents string, uploaded_at timestamp"
 
 
-def test_ingest_stream_equals_batch_run(spark, tmp_path):
+@pytest.mark.parametrize("probe", ["ok", None])
+def test_ingest_stream_equals_batch_run(spark, tmp_path, probe):
     def url(text):
         return "data:application/pdf;base64," + base64.b64encode(text.encode()).decode()
 
@@ -150,7 +153,8 @@ def test_ingest_stream_equals_batch_run(spark, tmp_path):
     )
     model_calls = spark.createDataFrame(
         [(i, "document", f"/data/brochures/{n}", "m", T0, '{"guarantee_period": "5 years"}', None)
-         for i, n in enumerate(("a.pdf", "b.pdf", "d.pdf", "e.pdf"))],
+         for i, n in enumerate(("a.pdf", "b.pdf", "d.pdf", "e.pdf"))]
+        + [(9, "probe", None, "m", T0, probe, None if probe else "model is down")],
         "call_id long, call_kind string, path string, endpoint string, called_at timestamp, result string, error_message string",
     )
     parts = _land(spark, uploads, UPL, f"{tmp_path}/staging", 4)
@@ -162,6 +166,8 @@ def test_ingest_stream_equals_batch_run(spark, tmp_path):
     scanned = store.where("visible AND supported").select("path")
     parsed = docs.parsed_documents(parse_results.join(scanned, "path", "left_semi"))
     want = feat.feature_table(inf.responses(parsed, inf.latest_answers(model_calls)))
+    if not probe:  # a batch run stops before the features
+        want = want.limit(0)
     got = ingest.read_table(spark, f"{tmp_path}/out", "features")
     _same(got.drop("input"), want.drop("input"))
     _same(ingest.read_table(spark, f"{tmp_path}/out", "parsed").drop("parsed_timestamp"), parsed.drop("parsed_timestamp"))
