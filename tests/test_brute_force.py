@@ -79,7 +79,7 @@ def test_replay_family_matches_a_plain_loop(spark, scale):
     from annuflow.operators import scenarios as sc
     from annuflow.sources.tables import read_table
 
-    split = sc.replay(sc.default_scenarios(read_table(spark, base, "scenarios")), read_table(spark, base, "scenario_events"), 0)
+    split = sc.replay(sc.default_scenarios(read_table(spark, base, "scenarios")), read_table(spark, base, "scenario_events"))
     assert {(r.owner_id, r.scenario_num): (r.surrender_period, r.guarantee_period, r.min_interest_rate)
             for r in sc.replay_state(split).collect()} == state
     assert {r.event_id: r.reason for r in sc.ignored_events(split).collect()} == reasons
