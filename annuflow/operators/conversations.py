@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ordered import running_max
-from ..functions.text import display_name, fallback_reply, prompt, topic
+from ..functions.features import labelled_value, strip_ws
+from ..functions.text import ascii_lower, display_name, fallback_reply, holds_phrase, prompt, topic
 from ..functions.timex import utc_date
 
 HISTORY_LIMIT = 20
@@ -220,3 +221,39 @@ def append_exchanges(messages: DataFrame, answered: DataFrame) -> DataFrame:
         ).alias("m"),
     ).select("conv_id", F.col("m.turn").cast("long").alias("turn"), "m.role", "m.text")
     return messages.select("conv_id", "turn", "role", "text").unionByName(rows)
+
+
+# A brochure line with this label names the product.
+PRODUCT_LABEL = "Product"
+# Words and marks of a lower-cased text, and how many of them a product is looked up by.
+WORD_OR_MARK = r"[a-z0-9]+|[^a-z0-9\s]"
+LOOKUP_WORDS = 4
+
+
+def product_brochures(parsed: DataFrame, parse_results: DataFrame) -> DataFrame:
+    """Each product named by a brochure, in lower case, with the path of its newest brochure."""
+    lines = F.transform(F.split("text", "\n", -1), strip_ws)
+    named = parsed.select("path", lines.alias("lines")).select("path", ascii_lower(labelled_value(F.col("lines"), PRODUCT_LABEL)).alias("product"))
+    runs = parse_results.select("path", "parsed_at").distinct()
+    newest = named.where("product IS NOT NULL").join(runs, "path").groupBy("product").agg(F.max(F.struct("parsed_at", "path")).alias("b"))
+    return newest.select("product", "b.path")
+
+
+def named_products(asked: DataFrame, products: DataFrame) -> DataFrame:
+    """Products that each question names: ``conv_id, turn, product, path``.
+
+    A name's first words must follow each other in the question, so both are joined on runs of up to
+    ``LOOKUP_WORDS`` words; the whole name is then looked for in the questions that remain. Texts are not
+    shuffled once per word.
+    """
+    texts = asked.select("conv_id", "turn", ascii_lower(F.col("text")).alias("text"))
+    words = F.regexp_extract_all("text", F.lit(WORD_OR_MARK), F.lit(0))
+
+    def runs(length: int) -> Column:
+        return F.transform("words", lambda _, i: F.array_join(F.slice("words", i + 1, length), " "))
+
+    lookups = F.array_distinct(F.concat(*(runs(n) for n in range(1, LOOKUP_WORDS + 1))))
+    keyed = texts.select("conv_id", "turn", words.alias("words")).select("conv_id", "turn", F.explode(lookups).alias("lookup"))
+    first = F.slice(F.regexp_extract_all("product", F.lit(WORD_OR_MARK), F.lit(0)), 1, LOOKUP_WORDS)
+    likely = keyed.join(products.withColumn("lookup", F.array_join(first, " ")), "lookup").drop("lookup")
+    return likely.join(texts, ["conv_id", "turn"]).where(holds_phrase(F.col("text"), F.col("product"))).drop("text")

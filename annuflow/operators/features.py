@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from ..functions.features import (
     split_items,
 )
 from ..functions.jsonx import is_object, is_string, with_json
+from ..functions.text import ascii_lower, holds_phrase
 
 NO_DATA = "No data available"
 NO_DOCUMENTS = "Upload docs"
@@ -106,6 +108,11 @@ TERMS = {
 }
 
 
+def as_number(found: Column) -> Column:
+    """Text matched by ``NUMBER`` as a decimal; NULL when it is too large."""
+    return F.replace(found, F.lit(","), F.lit("")).try_cast(TERM_TYPE)
+
+
 def pricing_terms(features: DataFrame) -> DataFrame:
     """Each product's worded terms as numbers with four decimals; NULL where a term has no number or too large a one.
 
@@ -113,8 +120,7 @@ def pricing_terms(features: DataFrame) -> DataFrame:
     """
 
     def number(feature: str, position: int) -> Column:
-        found = F.try_element_at(F.regexp_extract_all(feature, F.lit(NUMBER), F.lit(0)), F.lit(position))
-        return F.replace(found, F.lit(","), F.lit("")).try_cast(TERM_TYPE)
+        return as_number(F.try_element_at(F.regexp_extract_all(feature, F.lit(NUMBER), F.lit(0)), F.lit(position)))
 
     terms = {name: number(*where) for name, where in TERMS.items()}
     no_charge = F.lower("surrender_charge_schedule") == "none"
@@ -122,6 +128,45 @@ def pricing_terms(features: DataFrame) -> DataFrame:
     return features.select("path", *(value.alias(name) for name, value in terms.items()))
 
 
+def source_checks(features: DataFrame) -> DataFrame:
+    """Per product and feature: extracted items, and those of them that the brochure's text holds.
+
+    Letter case of A-Z and the amount of white space don't matter, and equal items count once. An item
+    that is a number is also found as an equal number written otherwise (``25000.0`` in ``$25,000``).
+    A value that isn't found may have been made up by the model. Each text is compared where it is read,
+    so nothing is shuffled.
+    """
+
+    def plain(c: Column) -> Column:
+        return F.trim(F.regexp_replace(ascii_lower(c), r"[ \t\n\r]+", " "))
+
+    def found(item: Column) -> Column:
+        value = F.when(item.rlike(rf"^{NUMBER}\z"), as_number(item))
+        return holds_phrase(F.col("text"), item) | F.coalesce(F.array_contains("numbers", value), F.lit(False))
+
+    def items_of(name: str, is_list: bool) -> Column:
+        items = F.transform(F.col(name) if is_list else F.array(name), plain)
+        return F.struct(F.lit(name).alias("feature"), F.array_distinct(F.filter(items, lambda i: i != "")).alias("items"))
+
+    texts = features.select("path", plain(F.col("input")).alias("text"), F.array(*(items_of(*f) for f in FEATURES)).alias("lists"))
+    numbers = F.transform(F.regexp_extract_all("text", F.lit(NUMBER), F.lit(0)), as_number)
+    held = texts.withColumn("numbers", numbers).select("path", "text", "numbers", F.inline("lists")).where(F.size("items") > 0)
+    return held.select(
+        "path", "feature", F.size("items").cast("long").alias("items"), F.size(F.filter("items", found)).cast("long").alias("found")
+    )
+
+
+def answer_outcomes(responses: DataFrame) -> DataFrame:
+    """How the model step ended for each parsed document: ``path, outcome``.
+
+    ``outcome`` is model_failed, no_answer, no_features or extracted.
+    """
+    failed = responses.where(F.col("error").isNotNull()).select("path", F.lit("model_failed").alias("outcome"))
+    filled = reduce(or_, (F.col(n).isNotNull() for n in FEATURE_NAMES))
+    outcome = F.when(F.col("features").isNull(), "no_answer").when(filled, "extracted").otherwise("no_features")
+    return failed.union(feature_table(responses).select("path", outcome))
+
+
 def option_lists(features: DataFrame) -> DataFrame:
     """The product card's option lists as display text."""
     return features.select(

@@ -177,6 +177,53 @@ def removal_outcomes(decoded: DataFrame, removal_evts: DataFrame) -> DataFrame:
     )
 
 
+def write_fates(outcomes: DataFrame, removal_evts: DataFrame) -> DataFrame:
+    """What became of every stored entry's file: ``batch_id, seq, fate``, which is held, removed or replaced.
+
+    A delete removes the latest write before it, found by a blocked running maximum, so a name written
+    millions of times is scanned by many tasks. Of the other writes, the latest of each name is still held.
+    """
+    write = F.struct("uploaded_at", "batch_id", "seq")
+    stored = outcomes.where(F.col("status") == "uploaded")
+    deletes = removal_evts.where("found").select("filename", (F.unix_micros("requested_at") * 2 + 1).alias("ok")).distinct()
+    writes = stored.join(deletes.select("filename").distinct(), "filename", "left_semi").select(
+        "filename", (F.unix_micros("uploaded_at") * 2).alias("ok"), write.alias("write")
+    )
+    events = writes.unionByName(deletes, allowMissingColumns=True)
+    hit = running_max(events, "filename", "ok", "write", "last_write", block_bits=36).where("write IS NULL AND last_write IS NOT NULL")
+    removed = hit.select("last_write.batch_id", "last_write.seq").distinct().withColumn("removed", F.lit(True))
+    latest = stored.groupBy("filename").agg(F.max(write).alias("w")).select("w.batch_id", "w.seq", F.lit(True).alias("latest"))
+    return (
+        stored.join(removed, ["batch_id", "seq"], "left")
+        .join(latest, ["batch_id", "seq"], "left")
+        .select("batch_id", "seq", F.when(F.col("removed"), "removed").when(F.col("latest"), "held").otherwise("replaced").alias("fate"))
+    )
+
+
+def trace_entries(outcomes: DataFrame, fates: DataFrame, parse_results: DataFrame, answers: DataFrame) -> DataFrame:
+    """Where every upload entry ended: ``batch_id, seq, filename, path, outcome``.
+
+    ``outcome`` is failed, removed, replaced, skipped (by the scan), not_parsed, parse_failed or the model
+    step's (``answers``: ``path, outcome``). Only files still held are looked up by path, each once.
+    """
+    name = F.col("filename")
+    traced = outcomes.join(fates, ["batch_id", "seq"], "left").select(
+        "batch_id", "seq", "filename",
+        F.when(F.col("status") == "uploaded", store_path(name)).alias("path"),
+        F.when(F.col("fate").isNull(), "failed")
+        .when(F.col("fate") != "held", F.col("fate"))
+        .when(is_hidden(name) | (F.col("length") == 0) | ~is_supported(name), "skipped")
+        .alias("stopped"),
+    )
+    parsed = parse_results.select(F.col("path").alias("scanned")).distinct().withColumn("logged", F.lit(True))
+    scanned = F.when(F.col("stopped").isNull(), F.col("path"))
+    later = parsed.join(answers.withColumnRenamed("path", "scanned"), "scanned", "left")
+    return traced.withColumn("scanned", scanned).join(later, "scanned", "left").select(
+        "batch_id", "seq", "filename", "path",
+        F.coalesce("stopped", F.when(F.col("logged").isNull(), "not_parsed"), "outcome", F.lit("parse_failed")).alias("outcome"),
+    )
+
+
 def manifest_after_removals(manifest_df: DataFrame, removal_evts: DataFrame) -> DataFrame:
     """The manifest without the entries that remove clicks named, in upload order."""
     removed = removal_evts.where("found").select("batch_id", "seq")

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import conversations as cv
+from ..operators import documents as docs
 from ..operators import uploads as up
+from ..session import prepare
 from ..sources.tables import read_table
+from .documents import PARSED_ENVELOPES_SQL
 
 
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,6 +50,14 @@ def answer_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     return cv.answers(cv.question_answers(_messages(spark, base_dir)))
 
 
+def find_question_brochures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest brochure of each product that a question names, to answer from uploaded documents."""
+    prepare(spark)
+    parse_results = read_table(spark, base_dir, "parse_results")
+    products = cv.product_brochures(docs.parsed_documents(parse_results), parse_results)
+    return cv.named_products(cv.questions(_messages(spark, base_dir)), products)
+
+
 def chat_topic_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return cv.topic_counts(_messages(spark, base_dir))
 
@@ -219,3 +230,19 @@ SELECT a.user_id, coalesce(u.files, 0) AS upload_files, coalesce(u.batches, 0) A
   coalesce(s.n, 0) AS scenario_events, coalesce(q.n, 0) AS questions
 FROM app_users a LEFT JOIN u USING (user_id) LEFT JOIN s USING (user_id) LEFT JOIN q USING (user_id)
 """
+
+FIND_QUESTION_BROCHURES_SQL = PARSED_ENVELOPES_SQL + r"""
+, lines AS (
+  SELECT path, regexp_replace(unnest(string_split(string_agg(content, chr(10) || chr(10) ORDER BY idx), chr(10))), '^\s+|\s+$', '', 'g') AS line,
+    unnest(range(len(string_split(string_agg(content, chr(10) || chr(10) ORDER BY idx), chr(10))))) AS n
+  FROM exploded WHERE content IS NOT NULL GROUP BY path
+), named AS (
+  SELECT path, lower(regexp_replace(arg_min(line, n)[9:], '^\s+', '')) AS product
+  FROM lines WHERE regexp_matches(line, '(?i)^product:') GROUP BY path
+), brochures AS (
+  SELECT product, arg_max(path, (parsed_at, path)) AS path
+  FROM named JOIN (SELECT DISTINCT path, parsed_at FROM parse_results) USING (path) WHERE product <> '' GROUP BY product
+), asked AS (SELECT DISTINCT conv_id, turn, lower(text) AS text FROM chat_messages WHERE role = 'user' AND text <> '')
+SELECT conv_id, turn, product, path FROM asked JOIN brochures
+ON regexp_matches(text, '(^|[^a-z0-9])' || regexp_escape(product) || '($|[^a-z0-9])')
+"""

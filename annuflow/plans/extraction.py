@@ -26,6 +26,8 @@ from ..sources.tables import read_table, replace_table
 from .documents import PARSED_ENVELOPES_SQL as _ENVELOPES
 
 STAGES = ("parsed", "responses", "features")
+# Features tables written by an earlier release lack this column.
+RATE_COLUMN = "guaranteed_minimum_interest_rate"
 
 
 def _counted_write(df: DataFrame, location: str, name: str) -> tuple[DataFrame, int]:
@@ -170,13 +172,12 @@ def ensure_rate_column(spark: SparkSession, features: DataFrame, table: str | No
     For a catalog table the column is added with ``ALTER TABLE``; an existing column
     counts as success. A table read from files gets the column as NULL when missing.
     """
-    name = "guaranteed_minimum_interest_rate"
-    if name in features.columns:
+    if RATE_COLUMN in features.columns:
         return features
     if table:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({name} STRING)")
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({RATE_COLUMN} STRING)")
         return spark.table(table)
-    return features.withColumn(name, F.lit(None).cast("string"))
+    return features.withColumn(RATE_COLUMN, F.lit(None).cast("string"))
 
 
 def refresh_spec_card(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -244,6 +245,21 @@ def product_pricing_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     return feat.pricing_terms(_features(spark, base_dir))
 
 
+def check_feature_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many extracted values the brochure they came from really holds."""
+    prepare(spark)
+    return feat.source_checks(_features(spark, base_dir))
+
+
+def trace_upload_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every uploaded file ended on its way through store, parser and model."""
+    uploads = read_table(spark, base_dir, "uploads")
+    outcomes = up.entry_outcomes(uploads)
+    removals = up.removal_events(read_table(spark, base_dir, "file_removals"), up.upload_entries(uploads))
+    answers = feat.answer_outcomes(build_response_table(spark, base_dir))
+    return up.trace_entries(outcomes, up.write_fates(outcomes, removals), read_table(spark, base_dir, "parse_results"), answers)
+
+
 def format_option_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     return feat.option_lists(_features(spark, base_dir))
@@ -476,3 +492,49 @@ FEATURE_FILL_BY_ENDPOINT_WEEK_SQL = FEATURE_ROWS_SQL + """
     f"count({n}) / count(*) AS share FROM rows GROUP BY endpoint, week_start"
     for n, _ in FEATURES
 )
+
+TRACE_UPLOAD_OUTCOMES_SQL = _with_store(FEATURE_ROWS_SQL) + """
+, store_events AS (
+  SELECT filename, uploaded_at AS t, 0 AS kind, batch_id, seq FROM m WHERE status = 'uploaded'
+  UNION ALL
+  SELECT x.filename, r.requested_at, 1, NULL, NULL
+  FROM file_removals r JOIN (SELECT DISTINCT batch_id, seq, filename FROM uploads) x USING (batch_id, seq)
+), followed AS (
+  SELECT batch_id, seq, lead(kind) OVER (PARTITION BY filename ORDER BY t, kind, batch_id, seq) AS next_kind FROM store_events
+), traced AS (
+  SELECT m.*, next_kind, CASE WHEN status = 'uploaded' THEN '/data/brochures/' || filename END AS path
+  FROM m LEFT JOIN followed USING (batch_id, seq)
+)
+SELECT t.batch_id, t.seq, t.filename, t.path, CASE
+    WHEN t.status = 'failed' THEN 'failed'
+    WHEN t.next_kind = 1 THEN 'removed'
+    WHEN t.next_kind = 0 THEN 'replaced'
+    WHEN NOT (s.visible AND s.supported) THEN 'skipped'
+    WHEN t.path NOT IN (SELECT path FROM parse_results) THEN 'not_parsed'
+    WHEN r.path IS NULL THEN 'parse_failed'
+    WHEN r.error IS NOT NULL THEN 'model_failed'
+    WHEN r.response IS NULL THEN 'no_answer'
+    WHEN """ + " AND ".join(f"f.{n} IS NULL" for n, _ in FEATURES) + """ THEN 'no_features'
+    ELSE 'extracted' END AS outcome
+FROM traced t LEFT JOIN store s ON s.path = t.path LEFT JOIN responses r ON r.path = t.path LEFT JOIN feats f ON f.path = t.path
+"""
+
+_SOURCE_NUMBER = r"[0-9]+(?:,[0-9]{3}\b)*(?:\.[0-9]+)?(?:e[+-]?[0-9]+)?"
+
+CHECK_FEATURE_SOURCES_SQL = FEATURE_ROWS_SQL + r"""
+, items AS (
+""" + " UNION ALL ".join(
+    f"SELECT path, input, '{n}' AS feature, " + (f"unnest({n})" if is_list else n) + " AS item FROM feats" for n, is_list in FEATURES
+) + r"""
+), plain AS (
+  SELECT DISTINCT path, feature, trim(regexp_replace(lower(item), '[ \t\n\r]+', ' ', 'g')) AS item,
+    trim(regexp_replace(lower(input), '[ \t\n\r]+', ' ', 'g')) AS input
+  FROM items WHERE item IS NOT NULL
+)
+SELECT path, feature, count(*) AS items, count(*) FILTER (WHERE
+    regexp_matches(input, '(^|[^a-z0-9])' || regexp_escape(item) || '($|[^a-z0-9])')
+    OR (regexp_full_match(item, '""" + _SOURCE_NUMBER + r"""') AND list_contains(
+      list_transform(regexp_extract_all(input, '""" + _SOURCE_NUMBER + r"""'), lambda n: TRY_CAST(replace(n, ',', '') AS DECIMAL(18,4))),
+      TRY_CAST(replace(item, ',', '') AS DECIMAL(18,4))))) AS found
+FROM plain WHERE item <> '' GROUP BY path, feature
+"""

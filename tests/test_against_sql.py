@@ -32,7 +32,7 @@ _extend(uploads, [
 _extend(extraction, [
     "probe_model", "latest_probe_status", "model_error_summary", "model_retry_stats", "model_calls_daily",
     "build_feature_table", "feature_coverage", "list_feature_value_counts", "format_option_lists",
-    "feature_fill_by_endpoint_week",
+    "feature_fill_by_endpoint_week", "check_feature_sources", "trace_upload_outcomes",
     "format_feature_table", "response_json_anomalies", "refresh_spec_card",
 ])
 _extend(scenarios, [
@@ -41,7 +41,7 @@ _extend(scenarios, [
 _extend(conversations, [
     "trim_history", "reset_conversations", "conversation_summary", "route_topics", "build_prompts",
     "pair_questions_answers", "chat_topic_counts", "answer_rate_by_topic", "conversation_stats",
-    "user_activity_summary", "normalize_user_names",
+    "user_activity_summary", "normalize_user_names", "find_question_brochures",
 ])
 if hasattr(uploads, "INGEST_UPLOADS_SQL"):
     CASES.append(("ingest_uploads", uploads.ingest_uploads, uploads.INGEST_UPLOADS_SQL, None))
