@@ -23,13 +23,33 @@ STRETCH = re.compile(
 )
 
 
-@lru_cache(maxsize=2)
-def encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
+#: Special tokens of the vocabulary, which the rank file leaves out, and their ids.
+SPECIAL = {"<|endoftext|>": 50256}
+
+
+def encoder(vocabulary: str, special: dict[str, int] = SPECIAL) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids, each text's as little-endian unsigned 32-bit numbers.
 
-    ``vocabulary`` is a rank file: one base64 token and its id per line. Strings that look like
-    special tokens are ordinary text.
+    ``vocabulary`` is a rank file: one base64 token and its id per line. A text is cut at the ``special`` tokens
+    first; each becomes its own id, and what lies between two of them is encoded by itself.
     """
+    plain = ordinary_encoder(vocabulary)
+    if not special:
+        return plain
+    marks = re.compile("(" + "|".join(map(re.escape, special)) + ")")
+    codes = {token: np.array([number], "<u4").tobytes() for token, number in special.items()}
+
+    def encode(texts: list[str]) -> list[bytes]:
+        parts = [marks.split(text) for text in texts]
+        ids = iter(plain([part for cut in parts for part in cut[::2]]))
+        return [b"".join(codes[part] if i % 2 else next(ids) for i, part in enumerate(cut)) for cut in parts]
+
+    return encode
+
+
+@lru_cache(maxsize=2)
+def ordinary_encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
+    """As `encoder`, with special tokens as ordinary text."""
     import tiktoken
 
     with open(vocabulary, "rb") as lines:

@@ -28,8 +28,8 @@ def test_byte_ids_equal_the_library():
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
-    texts = odd_texts(2000)
+    mark = "<|endoftext|>"
+    texts = odd_texts(2000) + [mark, f"a {mark} b", f"{mark}{mark}", f"x{mark} {mark}  y\n", f" {mark}s {mark[:-1]}"]
     wanted = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
     assert byte_bpe.encoder(byte_bpe.default_vocabulary())(texts) == wanted
 
