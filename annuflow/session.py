@@ -10,7 +10,12 @@ from pyspark.sql import SparkSession
 
 # Model answers and parser envelopes sometimes repeat a key; JSON allows it, so the
 # variant parser must accept it (the last value is kept) instead of rejecting the row.
-REQUIRED_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
+REQUIRED_CONF = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # What a Python worker gets at once; Spark's defaults take much memory where rows are long.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(32 << 20),
+}
 
 
 def prepare(spark: SparkSession) -> SparkSession:
