@@ -74,7 +74,8 @@ def _places(words: DataFrame) -> DataFrame:
             starts = np.cumsum(sizes) - sizes
             powers, undo = (np.cumprod(np.full(len(codes), f, np.uint64)) for f in (_FACTOR, _UNDO))
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes * codes + np.uint64(77)) * powers)])
-            first = (sizes - 2) // 2
+            # Of two words that differ by a letter, the longer one has it in the second half of one of its readings.
+            first = (sizes - 1 + np.repeat([0, 1], len(given))) // 2
             many = sizes - first
             text = np.repeat(np.arange(len(texts)), many)
             depth = np.arange(len(text)) - np.repeat(np.cumsum(many) - many, many) + first[text]
@@ -90,6 +91,11 @@ def _places(words: DataFrame) -> DataFrame:
     return words.select("word", "n").mapInArrow(walk, ddl({"text": "string", "n": "bigint"} | _PLACES))
 
 
+def _bit(letter: Column) -> Column:
+    """One of 64 bits for a letter, so that a number can tell which letters follow a node."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(letter) % 64)
+
+
 def _letter(text: str, at: Column) -> Column:
     return F.substring(text, at + 1, F.lit(1))
 
@@ -102,25 +108,26 @@ def _agrees(text: str, at: Column) -> Column:
 def neighbours(words: DataFrame) -> DataFrame:
     """``word, near, n_near``: all pairs of ``words`` (``word, n``, no word twice) that differ by one letter, both ways round."""
     places = stored(_places(words), "places")
-    parting = places.groupBy("node").agg(F.min("next").alias("low"), F.max("next").alias("high")).where("low < high").select("node")
+    parting = places.groupBy("node").agg(F.min("next").alias("low"), F.max("next").alias("high"), F.bit_or(_bit(F.col("next"))).alias("letters"))
+    parting = parting.where("low < high").select("node", "letters")
     paths = places.join(parting, "node").groupBy("text", "n", "reversed").agg(
-        F.array_sort(F.collect_list(F.struct("depth", "node"))).alias("path")
+        F.array_sort(F.collect_list(F.struct("depth", "node", "letters"))).alias("path")
     )
     paths = stored(paths, "paths")
 
     # From each node of a path to the next one; the last edge of a word leads to its end.
     steps = F.transform("path", lambda p, i: F.struct(
-        p["node"].alias("node"), p["depth"].alias("depth"), F.get("path", i + 1)["node"].alias("child"),
+        p["node"].alias("node"), p["depth"].alias("depth"), F.get("path", i + 1)["node"].alias("child"), F.get("path", i + 1)["letters"].alias("letters"),
         F.coalesce(F.get("path", i + 1)["depth"], F.length("text")).alias("to"),
     ))
     edges = paths.select("text", "n", F.inline(steps)).select(
         "node", _letter("text", F.col("depth")).alias("first"), F.substring("text", F.col("depth") + 2, F.col("to") - F.col("depth") - 1).alias("rest"),
-        "child", F.when(F.col("child").isNull(), F.struct("text", "n")).alias("end"),
+        "child", "letters", F.when(F.col("child").isNull(), F.struct("text", "n")).alias("end"),
     )
-    edges = stored(edges.groupBy("node", "first").agg(*(F.first(c).alias(c) for c in ("rest", "child", "end"))), "edges")
+    edges = stored(edges.groupBy("node", "first").agg(*(F.first(c).alias(c) for c in ("rest", "child", "letters", "end"))), "edges")
 
     # The edit: another letter in place of the next one, or none. Each pair is met once, from its smaller letter or longer word.
-    states = paths.select("text", "n", "reversed", F.inline("path"))
+    states = paths.select("text", "n", "reversed", F.inline("path")).drop("letters")
     own, after = _letter("text", F.col("depth")), _letter("text", F.col("depth") + 1)
     replaced = (F.col("first") > own) & _agrees("text", F.col("depth") + 1)
     dropped = (F.col("first") == after) & (after != own) & _agrees("text", F.col("depth") + 2)
@@ -128,17 +135,19 @@ def neighbours(words: DataFrame) -> DataFrame:
     # Both may lead along the same edge; each is a state of its own.
     ways = F.filter(F.array(F.when(replaced, F.lit(1)), F.when(dropped, F.lit(2))), lambda w: w.isNotNull())
     moved = moved.withColumn("way", F.explode(ways)).select(
-        "text", "n", "reversed", "child", "end", (F.col("depth") + F.col("way") + F.length("rest")).alias("at")
+        "text", "n", "reversed", "child", "letters", "end", (F.col("depth") + F.col("way") + F.length("rest")).alias("at")
     )
     found = []
     while True:
-        moved = stored(moved, "states")
+        # States whose next letter doesn't follow their node end here.
+        leads_on = F.col("letters").bitwiseAND(_bit(_letter("text", F.col("at")))) != 0
+        moved = stored(moved.where(F.col("end").isNotNull() | leads_on).drop("letters"), "states")
         found.append(moved.where("end IS NOT NULL").select("text", "n", "reversed", "end"))
         open_states = moved.where("end IS NULL").select("text", "n", "reversed", "at", F.col("child").alias("node"), _letter("text", F.col("at")).alias("first"))
         if open_states.isEmpty():
             break
         moved = open_states.join(edges, ["node", "first"]).where(_agrees("text", F.col("at") + 1)).select(
-            "text", "n", "reversed", "child", "end", (F.col("at") + 1 + F.length("rest")).alias("at")
+            "text", "n", "reversed", "child", "letters", "end", (F.col("at") + 1 + F.length("rest")).alias("at")
         )
     pairs = found[0]
     for more in found[1:]:
