@@ -108,9 +108,18 @@ TERMS = {
 }
 
 
+# An exponent that no term needs, with which a cast would write out the number digit by digit.
+FAR_EXPONENT = r"[eE][+-]?0*[1-9][0-9]{3,}$"
+
+
 def as_number(found: Column) -> Column:
-    """Text matched by ``NUMBER`` as a decimal; NULL when it is too large."""
-    return F.replace(found, F.lit(","), F.lit("")).try_cast(TERM_TYPE)
+    """Text matched by ``NUMBER`` as a decimal; NULL when it is too large.
+
+    A number with an exponent of over three digits is zero if the exponent is negative or all other digits are zero, else NULL.
+    """
+    nothing = found.rlike(r"^[0,.]*[eE]|[eE]-")
+    plain = F.when(found.rlike(FAR_EXPONENT), F.when(nothing, "0")).otherwise(F.replace(found, F.lit(","), F.lit("")))
+    return plain.try_cast(TERM_TYPE)
 
 
 def pricing_terms(features: DataFrame) -> DataFrame:

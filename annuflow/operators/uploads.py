@@ -116,14 +116,14 @@ def removal_events(removals: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def store_state(decoded: DataFrame, removal_evts: DataFrame) -> DataFrame:
-    """Files held at the end: one row per name whose last event is a write.
+def held_files(decoded: DataFrame, removal_evts: DataFrame) -> DataFrame:
+    """Files held at the end, with the hash of their bytes (``version``): one row per name whose last event is a write.
 
     Per name, writes and deletes apply in time order with a write first on ties, so a
     name is held when its latest write is later than its latest delete.
     """
     writes = decoded.where(F.col("status") == "uploaded").groupBy("filename").agg(
-        F.max(F.struct("uploaded_at", "batch_id", "seq", "length")).alias("w")
+        F.max(F.struct("uploaded_at", "batch_id", "seq", "length", "version")).alias("w")
     )
     deletes = removal_evts.where("found").groupBy("filename").agg(F.max("requested_at").alias("deleted_at"))
     return (
@@ -136,10 +136,16 @@ def store_state(decoded: DataFrame, removal_evts: DataFrame) -> DataFrame:
             F.col("w.uploaded_at").alias("modified_at"),
             (~is_hidden(F.col("filename")) & (F.col("w.length") > 0)).alias("visible"),
             is_supported(F.col("filename")).alias("supported"),
+            F.col("w.version").alias("version"),
         )
     )
 
 
+def store_state(decoded: DataFrame, removal_evts: DataFrame) -> DataFrame:
+    """Files held at the end, without the hash of their bytes (see `held_files`)."""
+    return held_files(decoded, removal_evts).drop("version")
+
+
 def removal_outcomes(decoded: DataFrame, removal_evts: DataFrame) -> DataFrame:
     """Per remove click: whether the store held the named file just before it.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -10,6 +11,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_if_there(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The rows written to ``location`` so far, none before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(location)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str, batch_bytes: int = 1 << 34) -> DataFrame:
     """Stream the files of table ``name``, oldest first, about ``batch_bytes`` in a micro-batch."""
     # A stream takes a single file only by a pattern, so the last letter is written as one.

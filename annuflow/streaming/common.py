@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..sources.tables import read_if_there
+
 
 def start_parquet_sink(df: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Append ``df`` to a Parquet folder with exactly-once commits through its checkpoint."""
@@ -22,11 +24,4 @@ def latest_per_key(log: DataFrame, keys: list[str], version: str = "version") ->
 
 def read_log(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
     """The committed rows of a sink folder, or an empty frame before the first commit."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.schema(schema).parquet(sink_dir)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
+    return read_if_there(spark, sink_dir, schema)

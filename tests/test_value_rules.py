@@ -143,3 +143,12 @@ def test_stage_preview_shows_the_first_rows(spark):
         ("responses", "p01", "input", "in"), ("responses", "p01", "response", None), ("responses", "p01", "error", "failed")
     }
     assert len({r.path for r in got if r.stage == "features"}) == 10 and len(got) == 2 + 3 + 100
+
+
+def test_far_exponents_end_at_once(spark):
+    """The numbers are made up to take long when written out."""
+    from annuflow.operators.features import as_number
+
+    texts = {"1e-999999999": 0, "1E+999999999": None, "0.0e999999999": 0, "25,000": 25000, "1.5e-2": 0.015, "2e0000000003": 2000, "1e99999": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", as_number(F.col("t")).alias("n")).collect()
+    assert {r.t: None if r.n is None else float(r.n) for r in rows} == texts
