@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from .common import latest_per_key, read_log, start_parquet_sink
+from .common import VersionLog, start_batches
 
 HISTORY_LIMIT = 20
 OUTPUT_SCHEMA = "conv_id bigint, version bigint, turn bigint, role string, text string"
@@ -61,10 +61,11 @@ def start_history(messages: DataFrame, resets: DataFrame, sink_dir: str, checkpo
     out = events.groupBy("conv_id").applyInPandasWithState(
         _update, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    return start_parquet_sink(out, sink_dir, checkpoint_dir, available_now)
+    log = VersionLog(messages.sparkSession, sink_dir, OUTPUT_SCHEMA, ["conv_id"])
+    return start_batches(out, log.append, checkpoint_dir, available_now)
 
 
 def read_history(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The current retained history of every conversation seen."""
-    latest = latest_per_key(read_log(spark, sink_dir, OUTPUT_SCHEMA), ["conv_id"])
+    latest = VersionLog(spark, sink_dir, OUTPUT_SCHEMA, ["conv_id"]).current()
     return latest.where(F.col("turn").isNotNull()).select("conv_id", "turn", "role", "text")

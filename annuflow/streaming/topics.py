@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import topic
+from .common import VersionLog, start_batches
 
-SINK_SCHEMA = "window_start timestamp, topic string, questions bigint, batch_id bigint"
+SINK_SCHEMA = "window_start timestamp, topic string, questions bigint"
 
 
 def start_topic_counts(messages: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
@@ -16,29 +17,16 @@ def start_topic_counts(messages: DataFrame, sink_dir: str, checkpoint_dir: str,
 
     A message is identified by ``(conv_id, turn)``; the de-duplication state keeps every
     key seen, without a watermark, because a row must count however late it arrives.
-    Updated counts of each micro-batch are appended with the batch id; the latest row
-    per window and topic is the count.
+    The latest row per window and topic is the count.
     """
     qs = messages.where((F.col("role") == "user") & (F.col("text") != "")).dropDuplicates(["conv_id", "turn"])
     counts = qs.groupBy(F.window("sent_at", "1 hour").start.alias("window_start"), topic(F.col("text")).alias("topic")).agg(
         F.count(F.lit(1)).alias("questions")
     )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .parquet(f"{sink_dir}/batch_id={batch_id}")
-        )
-
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    log = VersionLog(messages.sparkSession, sink_dir, SINK_SCHEMA, ["window_start", "topic"])
+    return start_batches(counts, log.append, checkpoint_dir, available_now, "update")
 
 
 def read_topic_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Current questions per hour window and topic."""
-    from .common import latest_per_key, read_log
-
-    log = read_log(spark, sink_dir, SINK_SCHEMA)
-    return latest_per_key(log, ["window_start", "topic"], "batch_id").select("window_start", "topic", "questions")
+    return VersionLog(spark, sink_dir, SINK_SCHEMA, ["window_start", "topic"]).current()

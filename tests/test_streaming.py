@@ -15,6 +15,7 @@ from annuflow.operators import inference as inf
 from annuflow.operators import scenarios as sc
 from annuflow.operators import uploads as up
 from annuflow.streaming import history, ingest, scenarios, topics
+from annuflow.streaming.common import VersionLog
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -75,12 +76,39 @@ def test_scenario_stream_equals_replay(spark, tmp_path):
     defaults = sc.default_scenarios(saved)
     parts = _land(spark, events, EVENTS, f"{tmp_path}/staging", 6)
     _run_in_two_halves(spark, tmp_path, {"events": (parts, EVENTS)},
-                       lambda s: scenarios.start_scenario_state(s["events"], defaults, f"{tmp_path}/sink", f"{tmp_path}/ck"))
+                       lambda s: scenarios.start_scenario_state(s["events"], defaults, f"{tmp_path}/sink", f"{tmp_path}/ck", block_bits=4))
     got = scenarios.read_scenario_state(spark, f"{tmp_path}/sink", defaults)
     want = sc.replay_state(sc.replay(defaults, spark.createDataFrame(events, EVENTS)))
     _same(got, want)
 
 
+class _Blocks(dict):
+    """A map state that notes what is read."""
+
+    def __init__(self):
+        self.reads = []
+
+    def getValue(self, key):
+        self.reads.append(key[0])
+        return self[key]
+
+    updateValue = dict.__setitem__
+
+
+def test_a_late_edit_reads_its_block_and_later_ones_only():
+    state = scenarios.ScenarioState()
+    state.blocks = _Blocks()
+    edits = {b: {b * 1024 + i: [b * 1024 + i, 1, "up", "surrender_period"] for i in range(3)} for b in range(6)}
+    live, known = state._apply(edits, "[[1, [0, 0, 0]]]", [])
+    assert live == "[[1, [18, 0, 0]]]" and known == list(range(6))
+    state.blocks.reads.clear()
+    live, known = state._apply({4: {4 * 1024 + 9: [4 * 1024 + 9, 1, "down", "surrender_period"]}}, live, known)
+    assert live == "[[1, [17, 0, 0]]]" and set(state.blocks.reads) == {4, 5}
+    state.blocks.reads.clear()
+    assert state._apply({1: {1024: edits[1][1024]}}, live, known)[0] == live
+    assert set(state.blocks.reads) == {1, 2}
+
+
 MSG = "conv_id long, turn long, role string, text string, user_id long, sent_at timestamp, context map<string,string>"
 RESETS = "reset_id long, conv_id long, through_turn long, reset_at timestamp"
 
@@ -99,6 +127,16 @@ def _chat():
     return rows, resets
 
 
+def test_a_log_is_read_from_its_latest_snapshot_on(spark, tmp_path):
+    log = VersionLog(spark, f"{tmp_path}/log", "k int, v int", ["k"], every=3)
+    assert log.current().count() == 0
+    for batch in (0, 1, 2, 3, 4, 5, 5, 6, 6, 7):  # two batches run again
+        log.append(spark.createDataFrame([(batch % 4, batch), (batch % 4, -batch), (9, batch)], "k int, v int"), batch)
+    current = log.current()
+    assert sorted(map(tuple, current.collect())) == [(0, -4), (0, 4), (1, -5), (1, 5), (2, -6), (2, 6), (3, -7), (3, 7), (9, 7)]
+    assert {f.split("/log/")[1].rsplit("/", 1)[0] for f in current.inputFiles()} == {"snapshots/1", "epochs/2/log_batch=6", "epochs/2/log_batch=7"}
+
+
 def test_history_stream_equals_batch(spark, tmp_path):
     rows, resets = _chat()
     parts_m = _land(spark, rows, MSG, f"{tmp_path}/staging/m", 6)
@@ -174,3 +212,13 @@ def test_ingest_stream_equals_batch_run(spark, tmp_path, probe):
     _same(ingest.read_manifest(spark, f"{tmp_path}/out"), up.manifest(decoded))
     assert (tmp_path / "out" / "store" / "a.pdf").read_bytes() == b"a2"
     assert not (tmp_path / "out" / "store" / "e.pdf").exists()
+
+
+def test_a_micro_batch_reads_the_log_buckets_of_its_paths(spark, tmp_path):
+    paths = [(f"/data/brochures/{i}.pdf", "{}") for i in range(300)]
+    calls = spark.createDataFrame([], "call_id long, call_kind string, path string, endpoint string, called_at timestamp, result string, error_message string")
+    logs = ingest.LogIndex(spark.createDataFrame(paths, "path string, parsed string"), calls, f"{tmp_path}/logs")
+    found = logs.rows("envelopes", spark.createDataFrame(paths[7:9], "path string, parsed string").select("path"))
+    assert sorted(r.path for r in found.collect()) == [p for p, _ in paths[7:9]]
+    assert {f.split("/bucket=")[1].split("/")[0] for f in found.inputFiles() if "/bucket=" in f} and not logs.model_works
+    assert "PartitionFilters: [" in found._jdf.queryExecution().toString() and "bucket" in found._jdf.queryExecution().toString().split("PartitionFilters: [")[1].split("]")[0]
