@@ -20,6 +20,7 @@ from ..operators import documents as docs
 from ..operators import features as feat
 from ..operators import inference as inf
 from ..operators import uploads as up
+from ..operators.journal import infer_once
 from ..session import new_run_dir, prepare
 from ..sources.files import write_files
 from ..sources.tables import read_table, replace_table
@@ -300,10 +301,13 @@ class LabelledLineModel:
         return json.dumps(answer)
 
 
-def infer_batch(spark: SparkSession, base_dir: str, model=None) -> DataFrame:
-    """Call a model once per parsed document; failures are rows, never job failures."""
+def infer_batch(spark: SparkSession, base_dir: str, model=None, journal: str | None = None) -> DataFrame:
+    """Call a model for every parsed document, once per different text; failures are rows, never job failures.
+
+    Answers are kept in ``journal``; given again, only texts that it doesn't answer are sent.
+    """
     prepare(spark)
-    return inf.infer_batch(_parsed(spark, base_dir), model or LabelledLineModel())
+    return infer_once(_parsed(spark, base_dir), model or LabelledLineModel(), journal or new_run_dir(spark, "journal"))
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests to check these jobs.

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.paths import is_supported
 from ..operators import uploads as up
 from ..session import new_run_dir, prepare
 from ..sources import files
@@ -49,7 +48,7 @@ def remove_uploaded_files(spark: SparkSession, base_dir: str, out_dir: str | Non
     manifest = store_uploads(uploads, f"{out}/store", out)
     outcomes, removals = up.entry_outcomes(uploads), _removals(spark, base_dir)
     clicks = replace_table(up.removal_outcomes(outcomes, removals), f"{out}/removals")
-    held = up.store_state(outcomes, removals).select("filename")
+    held = replace_table(up.store_state(outcomes, removals), f"{out}/store_files").select("filename")
     gone = clicks.where("deleted").select("filename").distinct().join(held, "filename", "left_anti")
     replace_table(delete_written_files(gone, f"{out}/store"), f"{out}/delete_log")
     replace_table(up.manifest_after_removals(manifest, removals), f"{out}/manifest_after_removals")
@@ -60,7 +59,8 @@ def scan_documents(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """The brochures that a parse run reads: path, length and bytes of every supported file left in the store."""
     out = out_dir or new_run_dir(spark, "scan")
     remove_uploaded_files(spark, base_dir, out)
-    return files.scan_documents(spark, f"{out}/store").where(is_supported(F.col("path"))).select("path", "length", "content")
+    held = spark.read.parquet(f"{out}/store_files").where("visible AND supported")
+    return files.read_stored(held, f"{out}/store")
 
 
 def store_usage_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
