@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -27,6 +28,8 @@ ENDS = [
 ]
 #: Elements whose own text stands beside other blocks, so it is judged as a node of its own.
 CONTAINERS = frozenset("html body div section main article header footer aside nav form td".split())
+#: Sets of elements of which the innermost open one is looked up: for paragraphs, then for each line of ``ENDS``.
+_SOUGHT = [CONTAINERS | {"p"}, *(ended | limits for _, ended, limits in ENDS)]
 
 #: Feature groups of element names and of words in class, id and role attributes.
 NAMES = [
@@ -77,14 +80,24 @@ class Page:
         return len(self.names) - 1
 
     def _parse(self, html: str) -> None:
-        stack: list[tuple[str, int]] = [("#root", 0)]  # open elements with the node their text belongs to
+        # Open elements, with the node their text belongs to and the innermost open element of each sought set.
+        stack: list[tuple[str, int, tuple[int, ...]]] = [("#root", 0, (0,) * len(_SOUGHT))]
+        opened: Counter[str] = Counter()
+
+        def end_from(depth: int) -> int:
+            """Close the elements from ``depth`` on; gives the number of links among them."""
+            names = [name for name, *_ in stack[depth:]]
+            del stack[depth:]
+            opened.subtract(names)
+            return names.count("a")
+
         block = links = at = 0
         end = len(html)
         while at < end:
             tag = TAG.search(html, at)
             text = html[at : tag.start() if tag else end]
             if text and not text.isspace():
-                name, node = stack[-1]
+                name, node, _ = stack[-1]
                 if name in CONTAINERS:
                     node = self._node("#text", node)
                 self.runs.append((node, block, unescape(text) if "&" in text else text))
@@ -101,10 +114,8 @@ class Page:
             inline = name in INLINE
             block += not inline
             if tag[1]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-                if depth:
-                    links -= sum(open_name == "a" for open_name, _ in stack[depth:])
-                    del stack[depth:]
+                if opened[name] > 0:
+                    links -= end_from(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name))
                 continue
             if name == "br":
                 self.runs.append((stack[-1][1], block, " "))
@@ -116,18 +127,21 @@ class Page:
             if name in VOID or tag[3].endswith("/") and inline:
                 continue
             if not inline:
-                open_p = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in CONTAINERS or stack[i][0] == "p"), 0)
-                if open_p and stack[open_p][0] == "p":
-                    links -= sum(open_name == "a" for open_name, _ in stack[open_p:])
-                    del stack[open_p:]
-                for starts, ended, limits in ENDS:
+                open_p = stack[-1][2][0]
+                if stack[open_p][0] == "p":
+                    links -= end_from(open_p)
+                for number, (starts, ended, _) in enumerate(ENDS, 1):
                     if name in starts:
-                        found = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in ended or stack[i][0] in limits), 0)
-                        if found and stack[found][0] in ended:
-                            del stack[found:]
+                        found = stack[-1][2][number]
+                        if stack[found][0] in ended:
+                            links -= end_from(found)
             links += name == "a"
             plain = inline and not ATTRIBUTE.search(tag[3])
-            stack.append((name, stack[-1][1] if plain else self._node(name, stack[-1][1], tag[3])))
+            _, node, inner = stack[-1]
+            if not inline:
+                inner = tuple(len(stack) if name in sought else at_depth for sought, at_depth in zip(_SOUGHT, inner))
+            opened[name] += 1
+            stack.append((name, node if plain else self._node(name, node, tag[3]), inner))
 
     def features(self) -> np.ndarray:
         """One row per node: its name and attribute groups, those of all nodes above it, its depth, the size and density

@@ -61,27 +61,49 @@ def _aside(dice: random.Random, texts: list[str]) -> str:
     return _element(dice, ASIDE_PARTS, "".join(f"<p>{escape(p[:400])}</p>" for p in paragraphs), "aside")
 
 
+def _table(dice: random.Random, texts: list[str]) -> str:
+    """Facts side by side: a table with or without heads, or a list of terms."""
+    words = [escape(" ".join(dice.choice(texts).split()[: dice.randint(1, 6)])) for _ in range(2 * dice.randint(2, 7))]
+    pairs = list(zip(words[::2], words[1::2]))
+    if dice.random() < 0.3:
+        return "<dl>" + "".join(f"<dt>{a}</dt><dd>{b}</dd>" for a, b in pairs) + "</dl>"
+    head = dice.choice(["th", "td"])
+    rows = "".join(f"<tr><{head}>{a}</{head}><td>{b}</td></tr>" for a, b in pairs)
+    return f"<table><tbody>{rows}</tbody></table>" if dice.random() < 0.5 else f"<table>{rows}</table>"
+
+
 def lay_out(texts: list[str], dice: random.Random) -> str:
     """A page whose parts are marked: ``main`` for the article, ``aside`` for all else, nothing for what holds both."""
+    # Plain pages have no element or attribute that tells what a part is.
+    plain = dice.random() < 0.25
+    paragraph = "div" if dice.random() < (0.7 if plain else 0.1) else "p"
     blocks = [f"<h1>{escape(' '.join(dice.choice(texts).split()[:9]))}</h1>"] if dice.random() < 0.8 else []
     for text in dice.choices(texts, k=dice.choice([1, 1, 2, 3, 5, 8, 12])):
-        wrap = dice.random()
+        wrap = dice.random() if not plain else dice.choice([0.0, 0.99])
         inner = escape(text if dice.random() < 0.7 else " ".join(text.split()[: dice.randint(1, 12)]))
         if wrap < 0.75:
-            blocks.append(f"<p>{inner}</p>")
+            blocks.append(f"<{paragraph}>{inner}</{paragraph}>")
         elif wrap < 0.83:
             blocks.append(f"<h2>{escape(' '.join(text.split()[:6]))}</h2>")
         elif wrap < 0.9:
             blocks.append(f"<ul><li>{inner}</li><li>{inner[:80]}</li></ul>".replace("&", "and"))
-        elif wrap < 0.95:
+        elif wrap < 0.93:
             blocks.append(f"<blockquote>{inner}</blockquote>")
+        elif wrap < 0.96:
+            blocks.append(dice.choice(["<pre><code>{}</code></pre>", "<pre>{}</pre>", "<figure><img src='x.png'><figcaption>{}</figcaption></figure>"]).format(inner[:200]))
         else:
             blocks.append(f"{inner}<br>")
+        if dice.random() < 0.12:
+            blocks.append(_table(dice, texts))
         if dice.random() < 0.08:
             blocks.append(_aside(dice, texts))
-    article = _element(dice, ARTICLE_PARTS, "".join(blocks), "main")
-    before = [_aside(dice, texts) for _ in range(dice.randint(0, 4))]
-    after = [_aside(dice, texts) for _ in range(dice.randint(0, 4))]
+    article = _element(dice, [("div", [""])] if plain else ARTICLE_PARTS, "".join(blocks), "main")
+    # Some pages are nothing but the article.
+    most = dice.choice([0, 4, 4, 4])
+    before = [_aside(dice, texts) for _ in range(dice.randint(0, most))]
+    after = [_aside(dice, texts) for _ in range(dice.randint(0, most))]
+    if plain and dice.random() < 0.5:
+        return f'<html><body data-part="main">{"".join(before + blocks + after)}</body></html>'
     if dice.random() < 0.4:
         article = f'<div class="{dice.choice(["wrapper", "container", "page", "row"])}">{"".join(before[:1])}{article}{"".join(after[:1])}</div>'
         before, after = before[1:], after[1:]
