@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import uploads as up
 from ..session import new_run_dir, prepare
-from ..sources import files
-from ..sources.files import delete_written_files, write_files
+from ..sources.files import delete_written_files, read_stored, write_files
 from ..sources.tables import read_table, replace_table
 
 
@@ -60,7 +58,7 @@ def scan_documents(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     out = out_dir or new_run_dir(spark, "scan")
     remove_uploaded_files(spark, base_dir, out)
     held = spark.read.parquet(f"{out}/store_files").where("visible AND supported")
-    return files.read_stored(held, f"{out}/store")
+    return read_stored(held, f"{out}/store")
 
 
 def store_usage_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
