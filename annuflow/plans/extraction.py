@@ -23,7 +23,7 @@ from ..operators import uploads as up
 from ..operators.journal import infer_once
 from ..session import new_run_dir, prepare
 from ..sources.files import write_files
-from ..sources.tables import read_table, replace_table
+from ..sources.tables import publish_table, read_table, replace_table
 from .documents import PARSED_ENVELOPES_SQL as _ENVELOPES
 
 STAGES = ("parsed", "responses", "features")
@@ -31,9 +31,11 @@ STAGES = ("parsed", "responses", "features")
 RATE_COLUMN = "guaranteed_minimum_interest_rate"
 
 
-def _counted_write(df: DataFrame, location: str, name: str) -> tuple[DataFrame, int]:
+def _counted_write(df: DataFrame, location: str, name: str, schema: str | None = None) -> tuple[DataFrame, int]:
+    """Write a stage table to ``location``, or publish it as ``name`` in the catalog's ``schema``; counts its rows."""
     obs = Observation(name)
-    written = replace_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), location)
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    written = publish_table(counted, f"{schema}.{name}", location) if schema else replace_table(counted, location)
     return written, int(obs.get["rows"])
 
 
@@ -75,11 +77,13 @@ def run_extraction(
     model_calls: DataFrame,
     out_dir: str,
     store_root: str,
+    schema: str | None = None,
 ) -> RunReport:
     """Run the whole extraction and write its tables under ``out_dir``.
 
     The model's answers are taken from ``model_calls``, the log of the hosted model.
-    A stage that fails stops the run; tables written before it stay written.
+    A stage that fails stops the run; tables written before it stay written. With a catalog ``schema``, the stage
+    tables also are its ``parsed``, ``responses`` and ``features``, each replaced once its new rows are written.
     """
     prepare(spark)
     report = RunReport()
@@ -99,7 +103,7 @@ def run_extraction(
     report.add("store", "ok", manifest.where(F.col("status") == "uploaded").count())
 
     envelopes = parse_results.join(scanned, "path", "left_semi")
-    parsed, n_parsed = _counted_write(docs.parsed_documents(envelopes), f"{out_dir}/parsed", "parsed")
+    parsed, n_parsed = _counted_write(docs.parsed_documents(envelopes), f"{out_dir}/parsed", "parsed", schema)
     report.tables["parsed"] = parsed
     if n_parsed == 0:
         report.add("parsed", "empty", 0, "no document parsed")
@@ -113,10 +117,10 @@ def run_extraction(
         return report
     report.add("probe", "ok")
 
-    responses, n_resp = _counted_write(inf.responses(parsed, inf.latest_answers(model_calls)), f"{out_dir}/responses", "responses")
+    responses, n_resp = _counted_write(inf.responses(parsed, inf.latest_answers(model_calls)), f"{out_dir}/responses", "responses", schema)
     report.tables["responses"] = responses
     report.add("responses", "ok", n_resp)
-    features, n_feat = _counted_write(feat.feature_table(responses), f"{out_dir}/features", "features")
+    features, n_feat = _counted_write(feat.feature_table(responses), f"{out_dir}/features", "features", schema)
     report.tables["features"] = features
     report.add("features", "ok", n_feat)
     return report

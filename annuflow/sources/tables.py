@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,18 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, batch_bytes: int
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", str(batch_bytes)).parquet(files)
 
 
+def publish_table(df: DataFrame, name: str, location: str) -> DataFrame:
+    """Make ``df`` the new content of the catalog's ``name``, which readers see at once and only if the write succeeds.
+
+    The rows go to a new folder below ``location``, then the view ``name`` moves on to it. Earlier folders stay, for readers
+    that have begun. Returns the new content.
+    """
+    folder = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
+    return df.sparkSession.table(name)
+
+
 def replace_table(df: DataFrame, location: str) -> DataFrame:
     """Write ``df`` as the new content of the table at ``location`` and read it back.
 

@@ -14,7 +14,7 @@ from annuflow.operators import features as feat
 from annuflow.operators import inference as inf
 from annuflow.operators import scenarios as sc
 from annuflow.operators import uploads as up
-from annuflow.streaming import history, ingest, scenarios, topics
+from annuflow.streaming import history, ingest, landing, scenarios, topics
 from annuflow.streaming.common import VersionLog
 
 T0 = dt.datetime(2026, 1, 1)
@@ -222,3 +222,26 @@ def test_a_micro_batch_reads_the_log_buckets_of_its_paths(spark, tmp_path):
     assert sorted(r.path for r in found.collect()) == [p for p, _ in paths[7:9]]
     assert {f.split("/bucket=")[1].split("/")[0] for f in found.inputFiles() if "/bucket=" in f} and not logs.model_works
     assert "PartitionFilters: [" in found._jdf.queryExecution().toString() and "bucket" in found._jdf.queryExecution().toString().split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_landed_files_are_parsed_once(spark, tmp_path):
+    """The parser is made up: it notes every file it gets and can't read one of them."""
+    seen, folder = tmp_path / "seen", tmp_path / "landing"
+    folder.mkdir()
+
+    def parser(data: bytes) -> str:
+        with open(seen, "ab") as log:
+            log.write(data + b"\n")
+        if data == b"b":
+            raise ValueError("damaged")
+        return '{"document": {"elements": [{"content": "' + data.decode() + '"}]}}'
+
+    for names in ("ab", "c", ""):
+        for name in names:
+            (folder / f"{name}.pdf").write_bytes(name.encode())
+            (folder / f"{name}.txt").write_bytes(b"other")
+        landing.start_parsing(spark, str(folder), f"{tmp_path}/out", f"{tmp_path}/ck", parser).awaitTermination()
+    assert sorted(seen.read_text().split()) == ["a", "b", "c"]
+    envelopes = landing.read_envelopes(spark, f"{tmp_path}/out")
+    assert {r.path[-5:]: r.text for r in docs.parsed_documents(envelopes).collect()} == {"a.pdf": "a", "c.pdf": "c"}
+    assert {r.reason for r in docs.parse_rejects(envelopes).collect()} == {"error_status"}

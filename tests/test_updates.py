@@ -14,7 +14,7 @@ from annuflow.plans.extraction import extract_product_features
 from annuflow.session import new_run_dir
 from annuflow.sources.buckets import BucketedTables
 from annuflow.sources.files import scan_documents
-from annuflow.sources.tables import read_table
+from annuflow.sources.tables import publish_table, read_table
 
 from .conftest import data_dir, rows_of_spark
 
@@ -82,6 +82,18 @@ def test_a_failed_write_leaves_the_earlier_rows(spark):
     assert again.version == 2 and again.read("t").isEmpty()
 
 
+def test_a_published_table_is_replaced_only_by_whole_rows(spark):
+    name, where = "published_test_rows", new_run_dir(spark, "publish")
+    publish_table(spark.range(5), name, where)
+    earlier = spark.table(name)
+    with pytest.raises(Exception, match="stopped"):
+        publish_table(spark.range(3).withColumn("x", F.raise_error(F.lit("stopped"))), name, where)
+    assert spark.table(name).count() == 5
+    publish_table(spark.range(7), name, where)
+    assert spark.table(name).count() == 7 and earlier.count() == 5
+    spark.sql(f"DROP VIEW {name}")
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_updated_tables_equal_those_of_a_full_run(spark, scale):
     uploads, removals, *logs = (read_table(spark, data_dir(scale), t) for t in ("uploads", "file_removals", "parse_results", "model_calls"))
