@@ -27,6 +27,17 @@ BLOCK = 2_048
 #: A near duplicate differs from its twin by a short step. Its part towards another centre is rarely more than
 #: this many standard deviations of a step in random direction; all cells nearer than that are visited.
 DEVIATIONS = 4.0
+#: Vectors from which the number of directions is worked out in which vectors vary, at most about this many.
+MEASURED_ON = 2_000
+
+
+def directions(vectors: DataFrame) -> float:
+    """In how many directions ``vectors`` vary, weighted by how much: all dimensions if evenly, few if most are idle."""
+    rows = np.array([r["vector"] for r in bounded_sample(vectors, "member", MEASURED_ON).select("vector").collect()])
+    rows = rows / np.abs(rows).max(1, keepdims=True)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    spread = np.linalg.svd(rows - rows.mean(0), compute_uv=False) ** 2
+    return float(spread.sum() ** 2 / max((spread**2).sum(), 1e-300)) or 1.0
 
 
 def cell_centres(vectors: DataFrame, cells: int) -> np.ndarray:
@@ -41,10 +52,13 @@ def cell_centres(vectors: DataFrame, cells: int) -> np.ndarray:
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
-def assign_cells(vectors: DataFrame, centres: np.ndarray, least: float) -> DataFrame:
-    """Each unit vector in its nearest cell (``home`` 1) and in the cells it visits (``home`` 0)."""
+def assign_cells(vectors: DataFrame, centres: np.ndarray, least: float, varied: float) -> DataFrame:
+    """Each unit vector in its nearest cell (``home`` 1) and in the cells it visits (``home`` 0).
+
+    ``varied`` is the number of directions that steps may take (see `directions`); with up to 16 of them no link is lost.
+    """
     size = centres.shape[1]
-    reach = math.sqrt(2 - 2 * least) * min(1.0, DEVIATIONS / math.sqrt(size))
+    reach = math.sqrt(2 - 2 * least) * min(1.0, DEVIATIONS / math.sqrt(max(varied, 1.0)))
     apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
     fields = {"cell": "int", "home": "int"}
     kinds = {f.name: f.dataType.simpleString() for f in vectors.schema.fields if f.name != "vector"}
@@ -131,7 +145,8 @@ def near_duplicates(
         F.col(vector).cast("array<double>").alias("vector"),
     )
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = rows.where(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    fit = F.coalesce(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
+    usable = rows.where(fit)
     same = [F.xxhash64("label", "vector").alias("same"), F.xxhash64(F.lit(1), "vector", "label").alias("same_too")]
     usable = usable.select("*", F.size("vector").alias("size"), *same)
     groups = usable.groupBy("same", "same_too").agg(F.min("member").alias("first"), F.count("*").alias("copies"))
@@ -144,7 +159,7 @@ def near_duplicates(
     else:
         regular = own.where(F.col("size") == largest["size"])
         wanted = min(MOST_CELLS, max(2, math.ceil(largest["count"] / PER_CELL)))
-        cells = assign_cells(regular, cell_centres(bounded_sample(regular, "member", FITTED_ON), wanted), least).union(
+        cells = assign_cells(regular, cell_centres(bounded_sample(regular, "member", FITTED_ON), wanted), least, directions(regular)).union(
             own.where(F.col("size") != largest["size"]).select("*", F.lit(0).alias("cell"), F.lit(1).alias("home"))
         )
     compared = stored(_compare(cells, least), "near")
@@ -157,10 +172,10 @@ def near_duplicates(
         .select(
             "member",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "first").alias("component_id"),
+            F.coalesce("component", "first", "member").alias("component_id"),
         )
     )
-    alone = rows.join(found.select("member"), "member", "left_anti").select(
+    alone = rows.where(~fit).select(
         "member", F.lit(0).cast("bigint").alias("n_links"), F.col("member").alias("component_id")
     )
     return found.union(alone).select(

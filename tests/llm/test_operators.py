@@ -77,6 +77,28 @@ def test_vectors_over_many_cells_and_blocks_match_brute_force(spark, monkeypatch
     assert sum(found.values()) <= total and sum(found.values()) >= 0.99 * total
 
 
+@pytest.mark.parametrize("varied,size", [(8, 256), (8, 768), (128, 128)])
+def test_links_over_cell_borders_are_found_in_any_data(spark, monkeypatch, varied, size):
+    import numpy as np
+
+    monkeypatch.setattr(embedding_dedup, "PER_CELL", 150)
+    dice = np.random.default_rng(4)
+    plane = np.linalg.qr(dice.normal(size=(size, varied)))[0].T
+    base = dice.normal(size=(750, varied)) @ plane
+    rows = np.concatenate([base, base + dice.normal(size=(750, varied)) @ plane * 0.3])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    total = (unit @ unit.T >= 0.93).sum() - len(unit)
+    df = spark.createDataFrame([(i, r.tolist(), 1) for i, r in enumerate(rows)], "vec_id bigint, embedding array<double>, label int")
+    found = sum(r.n_links for r in embedding_dedup.near_duplicates(df).collect())
+    assert 0.98 * total <= found <= total
+
+
+def test_vectors_without_an_id_have_a_row_each(spark):
+    rows = [(None, [1.0, 0.0], 1), (None, [1.0, 0.0], 1), (None, None, 1), (4, [1.0, 0.0], 1)]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    assert sorted((r.vec_id or 0, r.n_links) for r in found) == [(0, 0), (0, 2), (0, 2), (4, 2)]
+
+
 def test_archives_give_every_page_back(spark):
     dice = random.Random(3)
     big = "".join(dice.choices("abc <>é", k=90_000))
