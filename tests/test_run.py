@@ -46,3 +46,20 @@ def test_run_stops_when_the_probe_fails(spark, tmp_path):
     report = run_extraction(spark, *_tables(spark, ""), str(tmp_path / "out"), str(tmp_path / "store"))
     assert report.stages[-1][:2] == ("probe", "no_response")
     assert "parsed" in report.tables and "responses" not in report.tables and not report.ok
+
+
+def test_a_run_publishes_its_stage_tables(spark):
+    from annuflow.plans.extraction import run_extraction
+    from annuflow.session import new_run_dir
+    from annuflow.sources.tables import read_table
+
+    from .conftest import data_dir
+
+    tables = [read_table(spark, data_dir("odd"), t) for t in ("uploads", "file_removals", "parse_results", "model_calls")]
+    out = new_run_dir(spark, "publish-run")
+    spark.sql("CREATE DATABASE IF NOT EXISTS published_run")
+    report = run_extraction(spark, *tables, out, f"{out}/store", schema="published_run")
+    rows = {stage: n for stage, _, n, _ in report.stages}
+    for name in ("parsed", "responses", "features"):
+        assert spark.table(f"published_run.{name}").count() == rows[name] > 0
+    spark.sql("DROP DATABASE published_run CASCADE")
