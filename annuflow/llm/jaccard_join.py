@@ -1,22 +1,26 @@
 """Documents whose word shingles overlap by three quarters or more, joined into components.
 
 1. Every whole text is hashed into its set of shingles. Equal sets become one from here on.
-2. Sets that share a band key may be similar. Chains of such sets form clusters.
-3. Within a cluster the full sets are compared through a signature tree, which finds every link needed to
-   connect what links connect. A cluster too large for a task is dealt over pairs of blocks.
-4. The links' connected components are the result.
+2. Shingles are put in one order for all sets, rare ones first. Two sets that overlap by three quarters must share
+   one of the first quarter of their shingles, so sets that share none there are never compared. A passage that many
+   texts quote is common and comes last, so it brings together only texts that consist of little else.
+3. Chains of sets that meet form clusters. Within a cluster the full sets are compared through a signature tree, which
+   finds every link needed to connect what links connect. A cluster too large for a task is dealt over pairs of blocks.
+4. The links' connected components are the result. No link is lost on the way.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annuflow.llm.arrow import ddl, map_column, record_batch
+from annuflow.llm.arrow import ddl, map_column, record_batch, slices
 from annuflow.llm.components import block_pairs, connected_components, grouped
 from annuflow.llm.corpus import stored
-from annuflow.llm.shingles import band_keys, shingles
+from annuflow.llm.shingles import shingles
 from annuflow.llm.signature_tree import linked_sets
 from annuflow.sources.tables import read_table
 
@@ -25,18 +29,45 @@ BLOCK = 4_000_000
 
 
 def _fingerprint(values: list[str | None]) -> list[tuple]:
-    rows = []
-    for value in values:
-        found = shingles(value)
-        rows.append((len(found), xxhash.xxh3_128_digest(found) if len(found) else None, band_keys(found)))
-    return rows
+    found = map(shingles, values)
+    return [(len(s), xxhash.xxh3_128_digest(s) if len(s) else None) for s in found]
 
 
-def _clusters(sets: DataFrame) -> DataFrame:
-    """``node, component``: sets (``member, bands``) connected by shared band keys; sets that share none are left out."""
-    keys = sets.select("member", F.explode("bands").alias("band"))
-    meeting = keys.groupBy("band").agg(F.min("member").alias("low"), F.max("member").alias("high")).where("low < high")
-    return connected_components(keys.join(meeting, "band").select(F.col("member").alias("a"), F.col("low").alias("b")))
+def _shingle_rows(texts: DataFrame) -> DataFrame:
+    """``member, shingle``: a row per distinct shingle of each text."""
+
+    def spread(batches):
+        for batch in slices(batches):
+            for member, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = shingles(text.as_py()).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), member)), pa.array(found)], ["member", "shingle"])
+
+    return texts.select("member", "text").mapInArrow(spread, ddl({"member": "bigint", "shingle": "bigint"}))
+
+
+def _meeting_keys(texts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``member, shingle, early``: the shared shingles among the rarest quarter of each text's set.
+
+    Of two sets that link, the larger one has a common shingle among its first n / 4 + 1, the smaller one even
+    among its first n / 7 + 1; ``early`` marks the latter. Shingles of one text alone come first in the order and
+    bring nobody together, so they are only counted.
+    """
+    rows = _shingle_rows(texts)
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
+    ranked = rows.join(shared, "shingle").groupBy("member").agg(F.sort_array(F.collect_set(F.struct("held", "shingle"))).alias("common"))
+    placed = ranked.join(sizes, "member").withColumn("alone", F.col("n_shingles") - F.size("common"))
+    first = F.greatest(F.floor(F.col("n_shingles") / 4) + 1 - F.col("alone"), F.lit(0)).cast("int")
+    return placed.select("member", "n_shingles", "alone", F.posexplode(F.slice("common", F.lit(1), first)).alias("at", "key")).select(
+        "member", "key.shingle", (F.col("alone") + F.col("at") <= F.floor(F.col("n_shingles") / 7)).alias("early")
+    )
+
+
+def _clusters(texts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``node, component``: sets connected by shingles under which they meet; sets that meet none are left out."""
+    keys = stored(_meeting_keys(texts, sizes), "keys")
+    groups = keys.groupBy("shingle").agg(F.min("member").alias("low"), F.max("member").alias("high"), F.max("early").alias("early"))
+    meeting = groups.where("early AND low < high").select("shingle", "low")
+    return connected_components(keys.join(meeting, "shingle").select(F.col("member").alias("a"), F.col("low").alias("b")))
 
 
 def _links(texts: DataFrame) -> DataFrame:
@@ -62,15 +93,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     repeated rows give repeated results. Other columns are not read.
     """
     source = docs.select(F.col(key).cast("bigint").alias("member"), F.col(text).alias("text"))
-    fields = {"n_shingles": "bigint", "set_key": "binary", "bands": "array<bigint>"}
+    fields = {"n_shingles": "bigint", "set_key": "binary"}
     prints = stored(map_column(source, ["member"], "text", lambda: _fingerprint, fields), "shingles")
     first = prints.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("member").alias("first"))
     owned = prints.join(first, "set_key", "left")
-    own = owned.where("member = first").dropDuplicates(["member"])
-    clusters = stored(_clusters(own.select("member", "bands")), "clusters")
-    sizes = own.select("member", F.col("n_shingles").alias("weight"))
-    chosen = clusters.withColumnRenamed("node", "member").join(sizes, "member")
-    texts = chosen.join(source, "member")
+    own = owned.where("member = first").groupBy("member").agg(F.max("n_shingles").alias("n_shingles"))
+    clusters = stored(_clusters(source.join(own.select("member"), "member"), own), "clusters").withColumnRenamed("node", "member")
+    texts = clusters.join(own.withColumnRenamed("n_shingles", "weight"), "member").join(source, "member")
     parts = connected_components(_links(texts)).withColumnRenamed("node", "first")
     return owned.join(parts, "first", "left").select(
         F.col("member").alias(key), "n_shingles", F.coalesce("component", "first", "member").alias("component_id")

@@ -1,4 +1,4 @@
-"""Word shingles of whole texts as sorted hash arrays, and band keys under which similar sets meet."""
+"""Word shingles of whole texts as sorted hash arrays."""
 
 from __future__ import annotations
 
@@ -7,11 +7,7 @@ import xxhash
 
 #: Words per shingle.
 SIZE = 5
-#: 32 keys of 4 minimum hashes each: two sets with a Jaccard similarity of 0.75 share no key with a chance of
-#: (1 - 0.75 ** 4) ** 32, about 5 in a million; more similar ones even less.
-BANDS, ROWS = 32, 4
 
-_FACTORS = (np.random.default_rng(20).integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -31,18 +27,3 @@ def shingles(text: str | None) -> np.ndarray:
         mixed = (mixed ^ codes[i : i + len(mixed)]) * _MIX
         mixed ^= mixed >> np.uint64(32)
     return np.unique(mixed)
-
-
-def band_keys(found: np.ndarray) -> np.ndarray:
-    """The keys of a set of shingles, as signed 64-bit integers; none for an empty set."""
-    if not len(found):
-        return np.empty(0, np.int64)
-    short = (found >> np.uint64(32)).astype(np.uint32)
-    least = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(short), 1024):
-        np.minimum(least, (short[at : at + 1024, None] * _FACTORS).min(0), out=least)
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in least.reshape(BANDS, ROWS).T.astype(np.uint64):
-        keys = (keys ^ column) * _MIX
-        keys ^= keys >> np.uint64(31)
-    return keys.view(np.int64)

@@ -95,7 +95,7 @@ def test_linked_sets_connect_what_brute_force_connects():
 
 
 def test_shingles_and_their_keys():
-    assert len(shingles.shingles(None)) == len(shingles.shingles(" \n")) == len(shingles.band_keys(shingles.shingles(""))) == 0
+    assert len(shingles.shingles(None)) == len(shingles.shingles(" \n")) == len(shingles.shingles("")) == 0
     assert len(shingles.shingles("one two")) == 1 and len(shingles.shingles("a b c d e a b c d e")) == 5
     assert (shingles.shingles("A b C d e É") == shingles.shingles("a B c D E É")).all()
     assert shingles.shingles("a b c d e É")[0] != shingles.shingles("a b c d e é")[0] or len(shingles.shingles("a b c d e É")) == 2
