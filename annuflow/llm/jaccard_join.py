@@ -1,9 +1,10 @@
 """Documents whose word shingles overlap by three quarters or more, joined into components.
 
 1. Every whole text is hashed into its set of shingles. Equal sets become one from here on.
-2. Shingles are put in one order for all sets, rare ones first. Two sets that overlap by three quarters must share
-   one of the first quarter of their shingles, so sets that share none there are never compared. A passage that many
-   texts quote is common and comes last, so it brings together only texts that consist of little else.
+2. Shingles are put in one order for all sets. Two sets that overlap by three quarters must share one of the first
+   quarter of their shingles, so sets that share none there are never compared. Any order gives the same links. This one
+   starts with the half of all shingles that have low hashes, rare ones first; only they need to be counted. A passage
+   that many texts quote is common and comes late, so it brings together only texts that it fills by half or more.
 3. Chains of sets that meet form clusters. Within a cluster the full sets are compared through a signature tree, which
    finds every link needed to connect what links connect. A cluster too large for a task is dealt over pairs of blocks.
 4. The links' connected components are the result. No link is lost on the way.
@@ -30,36 +31,45 @@ BLOCK = 4_000_000
 
 def _fingerprint(values: list[str | None]) -> list[tuple]:
     found = map(shingles, values)
-    return [(len(s), xxhash.xxh3_128_digest(s) if len(s) else None) for s in found]
+    return [(len(s), _counted(s), xxhash.xxh3_128_digest(s) if len(s) else None) for s in found]
+
+
+def _counted(found: np.ndarray) -> int:
+    """How many shingles of a set, lowest hash first, are counted: those in the lower half of all hashes, but at least
+    the quarter by which sets meet."""
+    return max(int(np.searchsorted(found, np.uint64(1 << 63))), len(found) // 4 + 1) if len(found) else 0
 
 
 def _shingle_rows(texts: DataFrame) -> DataFrame:
-    """``member, shingle``: a row per distinct shingle of each text."""
+    """``member, shingle``: a row per counted shingle of each text."""
 
     def spread(batches):
         for batch in slices(batches):
             for member, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = shingles(text.as_py()).view(np.int64)
+                found = shingles(text.as_py())
+                found = found[: _counted(found)].view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), member)), pa.array(found)], ["member", "shingle"])
 
     return texts.select("member", "text").mapInArrow(spread, ddl({"member": "bigint", "shingle": "bigint"}))
 
 
 def _meeting_keys(texts: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``member, shingle, early``: the shared shingles among the rarest quarter of each text's set.
+    """``member, shingle, early``: the shared shingles among the first quarter of each text's set.
 
     Of two sets that link, the larger one has a common shingle among its first n / 4 + 1, the smaller one even
     among its first n / 7 + 1; ``early`` marks the latter. Shingles of one text alone come first in the order and
-    bring nobody together, so they are only counted.
+    bring nobody together, so it is enough to know their number. A set with too few low hashes meets others by all
+    that it has counted.
     """
     rows = _shingle_rows(texts)
     shared = rows.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
     ranked = rows.join(shared, "shingle").groupBy("member").agg(F.sort_array(F.collect_set(F.struct("held", "shingle"))).alias("common"))
-    placed = ranked.join(sizes, "member").withColumn("alone", F.col("n_shingles") - F.size("common"))
-    first = F.greatest(F.floor(F.col("n_shingles") / 4) + 1 - F.col("alone"), F.lit(0)).cast("int")
-    return placed.select("member", "n_shingles", "alone", F.posexplode(F.slice("common", F.lit(1), first)).alias("at", "key")).select(
-        "member", "key.shingle", (F.col("alone") + F.col("at") <= F.floor(F.col("n_shingles") / 7)).alias("early")
-    )
+    quarter = F.floor(F.col("n_shingles") / 4) + 1
+    placed = ranked.join(sizes, "member").withColumn("alone", F.col("n_counted") - F.size("common"))
+    first = F.greatest(quarter - F.col("alone"), F.lit(0)).cast("int")
+    keys = placed.select("member", "n_shingles", "n_counted", "alone", F.posexplode(F.slice("common", F.lit(1), first)).alias("at", "key"))
+    early = (F.col("alone") + F.col("at") <= F.floor(F.col("n_shingles") / 7)) | (F.col("n_counted") <= quarter)
+    return keys.select("member", "key.shingle", early.alias("early"))
 
 
 def _clusters(texts: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -93,13 +103,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     repeated rows give repeated results. Other columns are not read.
     """
     source = docs.select(F.col(key).cast("bigint").alias("member"), F.col(text).alias("text"))
-    fields = {"n_shingles": "bigint", "set_key": "binary"}
+    fields = {"n_shingles": "bigint", "n_counted": "bigint", "set_key": "binary"}
     prints = stored(map_column(source, ["member"], "text", lambda: _fingerprint, fields), "shingles")
     first = prints.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("member").alias("first"))
     owned = prints.join(first, "set_key", "left")
-    own = owned.where("member = first").groupBy("member").agg(F.max("n_shingles").alias("n_shingles"))
+    own = owned.where("member = first").groupBy("member").agg(F.max("n_shingles").alias("n_shingles"), F.max("n_counted").alias("n_counted"))
     clusters = stored(_clusters(source.join(own.select("member"), "member"), own), "clusters").withColumnRenamed("node", "member")
-    texts = clusters.join(own.withColumnRenamed("n_shingles", "weight"), "member").join(source, "member")
+    texts = clusters.join(own.select("member", F.col("n_shingles").alias("weight")), "member").join(source, "member")
     parts = connected_components(_links(texts)).withColumnRenamed("node", "first")
     return owned.join(parts, "first", "left").select(
         F.col("member").alias(key), "n_shingles", F.coalesce("component", "first", "member").alias("component_id")

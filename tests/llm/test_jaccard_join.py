@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from annuflow.llm import jaccard_join
+from annuflow.llm.components import connected_components
 
 
 def smallest_reachable(sets: dict[int, set]) -> dict[int, int]:
@@ -47,10 +48,11 @@ def test_components_equal_comparing_all_pairs(spark):
     assert len(set(wanted.values())) < len(texts) and {r.doc_id: r.n_shingles for r in found} == {i: len(shingle_set(t)) for i, t in texts.items()}
 
 
-def test_a_quoted_passage_brings_no_texts_together(spark):
+def test_a_quoted_passage_brings_few_texts_together(spark, monkeypatch):
     dice = random.Random(8)
     passage = " ".join(f"quoted{i}" for i in range(50))
     rows = [(i, " ".join(f"w{dice.randrange(10**6)}" for _ in range(100)) + " " + passage) for i in range(4_000)]
-    texts = spark.createDataFrame(rows, "member bigint, text string")
-    sizes = texts.selectExpr("member", "146L AS n_shingles")
-    assert jaccard_join._meeting_keys(texts, sizes).count() == 0
+    clusters = []
+    monkeypatch.setattr(jaccard_join, "connected_components", lambda links: clusters.append(links.distinct().count()) or connected_components(links))
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in found) and clusters[0] < 100
