@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ..operators import conversations as cv
 from ..operators import documents as docs
 from ..operators import uploads as up
-from ..session import prepare
-from ..sources.tables import read_table
-from .documents import PARSED_ENVELOPES_SQL
+from ..operators.passages import best_passages
+from ..session import new_run_dir, prepare
+from ..sources.tables import read_table, replace_table
+from .documents import EXPLODE_PARSE_ELEMENTS_SQL, PARSED_ENVELOPES_SQL
 
 
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,6 +59,15 @@ def find_question_brochures(spark: SparkSession, base_dir: str) -> DataFrame:
     return cv.named_products(cv.questions(_messages(spark, base_dir)), products)
 
 
+def retrieve_question_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The brochure passages that best match each question about a named product, for the assistant to answer from."""
+    prepare(spark)
+    items = docs.document_items(read_table(spark, base_dir, "parse_results"))
+    passages = replace_table(items, f"{new_run_dir(spark, 'passages')}/passages")
+    asked = cv.questions(_messages(spark, base_dir)).select("conv_id", "turn", "text")
+    return best_passages(find_question_brochures(spark, base_dir).join(asked, ["conv_id", "turn"]), passages)
+
+
 def chat_topic_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return cv.topic_counts(_messages(spark, base_dir))
 
@@ -246,3 +256,27 @@ FIND_QUESTION_BROCHURES_SQL = PARSED_ENVELOPES_SQL + r"""
 SELECT conv_id, turn, product, path FROM asked JOIN brochures
 ON regexp_matches(text, '(^|[^a-z0-9])' || regexp_escape(product) || '($|[^a-z0-9])')
 """
+
+RETRIEVE_QUESTION_PASSAGES_SQL = rf"""
+WITH found AS ({FIND_QUESTION_BROCHURES_SQL}), items AS ({EXPLODE_PARSE_ELEMENTS_SQL})
+, passages AS (
+  SELECT path, idx, content, list_transform(regexp_extract_all(content, '[\p{{L}}\p{{Nd}}]+'), lambda w: lower(w)) AS words
+  FROM items WHERE regexp_matches(content, '[\p{{L}}\p{{Nd}}]')
+), totals AS (SELECT count(*) AS passages, avg(len(words)) AS usual FROM passages
+), terms AS (
+  SELECT path, idx, length, word, count(*) AS times
+  FROM (SELECT path, idx, len(words) AS length, unnest(words) AS word FROM passages) GROUP BY ALL
+), held AS (SELECT word, count(*) AS holding FROM terms GROUP BY word
+), asked AS (
+  SELECT DISTINCT conv_id, turn, lower(unnest(regexp_extract_all(text, '[\p{{L}}\p{{Nd}}]+'))) AS word
+  FROM chat_messages WHERE role = 'user'
+), scored AS (
+  SELECT conv_id, turn, product, path, idx,
+    sum(ln(1 + (passages - holding + 0.5) / (holding + 0.5)) * 2.2 * times / (times + 0.3 + 0.9 * length / usual)) AS score
+  FROM found JOIN asked USING (conv_id, turn) JOIN terms USING (path, word) JOIN held USING (word), totals GROUP BY ALL
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY conv_id, turn, product ORDER BY round(score, 6) DESC, idx)::INTEGER AS place FROM scored
+)
+SELECT conv_id, turn, product, place, path, idx, score, content AS passage
+FROM placed JOIN passages USING (path, idx) WHERE place <= 3
+"""

@@ -41,7 +41,7 @@ _extend(scenarios, [
 _extend(conversations, [
     "trim_history", "reset_conversations", "conversation_summary", "route_topics", "build_prompts",
     "pair_questions_answers", "chat_topic_counts", "answer_rate_by_topic", "conversation_stats",
-    "user_activity_summary", "normalize_user_names", "find_question_brochures",
+    "user_activity_summary", "normalize_user_names", "find_question_brochures", "retrieve_question_passages",
 ])
 if hasattr(uploads, "INGEST_UPLOADS_SQL"):
     CASES.append(("ingest_uploads", uploads.ingest_uploads, uploads.INGEST_UPLOADS_SQL, None))
