@@ -4,7 +4,8 @@ A tokenizer needs few tokens for ordinary text of a language it knows. Text in c
 broken encodings and word lists need more, use byte fallback or repeat the same few tokens. So three
 measures are taken per text: characters per token, the share of byte-fallback tokens and the entropy of
 the tokens. What is usual depends on language and length, so every band is learned from all texts of
-the same language and about the same length, and only values far outside it are rejected.
+the same language and about the same length, and only values far outside it are rejected. A language with few
+texts of a length can't set a band of its own and is judged by that of its script, for that length or else for all lengths.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
 FIELDS = {
+    "script": "int",
     "n_words": "bigint",
     "word_chars": "bigint",
     "n_symbols": "bigint",
@@ -65,6 +67,17 @@ def duplicate_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
+def script_of(text: str) -> int:
+    """The block of 256 code points that most letters of a text are from, related blocks counting as one; 0 is Latin."""
+    if text.isascii():
+        return 0
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    blocks = np.bincount(codes[(codes > 64) & (codes >> 8 != 0x20)] >> 8, minlength=0xD8)  # 0x20: dashes and quotation marks
+    for first, last in ((0x00, 0x02), (0x4E, 0x9F), (0xAC, 0xD7)):  # Latin, Han, Hangul
+        blocks[first], blocks[first + 1 : last + 1] = blocks[first : last + 1].sum(), 0
+    return int(blocks.argmax())
+
+
 def _measure(model_file: str):
     from sentencepiece import SentencePieceProcessor
 
@@ -85,6 +98,7 @@ def _measure(model_file: str):
             counts = np.bincount(ids)
             shares = counts[counts > 0] / max(1, len(ids))
             rows.append((
+                script_of(text),
                 len(words),
                 sum(map(len, words)),
                 sum(map(text.count, SYMBOLS)),
@@ -125,9 +139,14 @@ BANDS = {
 }
 
 
+#: Different texts that a group must have to set a band of its own.
+FEWEST = 50
+
+
 def band_limits(measured: DataFrame, group: list[str], rules: dict[str, Band]) -> DataFrame:
-    """The lowest and highest accepted value of every measure per group; copies of a text count once."""
-    quartiles = measured.select(*group, *FIELDS).distinct().groupBy(*group).agg(
+    """``texts`` and the lowest and highest accepted value of every measure per group; copies of a text count once."""
+    quartiles = measured.select(*{*group, *FIELDS}).distinct().groupBy(*group).agg(
+        F.count("*").alias("texts"),
         *(F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.75)), 10_000).alias(m) for m in rules)
     )
     limits = []
@@ -136,7 +155,22 @@ def band_limits(measured: DataFrame, group: list[str], rules: dict[str, Band]) -
         unit = F.greatest(high - low, F.lit(rule.least))
         limits.append((low - unit * F.lit(rule.below)).alias(f"{m}_low"))
         limits.append((high + unit * F.lit(rule.above)).alias(f"{m}_high"))
-    return quartiles.select(*group, *limits)
+    return quartiles.select(*group, "texts", *limits)
+
+
+def widening_bands(measured: DataFrame, rules: dict[str, Band]) -> DataFrame:
+    """The limits for every language, script and length class: of the first group around it that has texts enough."""
+    cells = ["language", "script", "length_class"]
+    found = measured.select(cells).distinct()
+    names = [f"{m}_{side}" for m in rules for side in ("low", "high")]
+    levels = []
+    for group in (["language", "length_class"], ["script", "length_class"], ["script"]):
+        limits = band_limits(measured.where(~F.col("base_failed")), group, rules)
+        if len(group) == 2:
+            limits = limits.where(F.col("texts") >= FEWEST)
+        levels.append("band_by_" + "_".join(group))
+        found = found.join(limits.select(*group, F.struct(*names).alias(levels[-1])), group, "left")
+    return found.select(*cells, F.coalesce(*levels).alias("band")).select(*cells, "band.*")
 
 
 def judge_texts(
@@ -151,8 +185,9 @@ def judge_texts(
 
     ``base_failed``: under 20 words, or over 30 % of the words in repeated windows. Other documents are
     kept unless a measure lies outside the band of their language (null is a group of its own) and length
-    class (token counts within a factor of about 1.4). Bands cover all documents that pass the base
-    rules. Repeated rows are judged alike; an empty table gives an empty result.
+    class (token counts within a factor of about 1.4); with under ``FEWEST`` texts there, the band of their script
+    for that length counts, and with too few there, too, that of their script for all lengths. Bands cover all
+    documents that pass the base rules. Repeated rows are judged alike; an empty table gives an empty result.
     """
     model = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     source = docs.select(F.col(key).alias("doc_id"), F.col(language).alias("language"), F.col(text).alias("text"))
@@ -162,14 +197,13 @@ def judge_texts(
         .withColumn("language", F.coalesce(F.col("language").cast("string"), F.lit("")))
         .withColumn("length_class", F.floor(2 * F.log2(F.col("n_tokens") + 1)).cast("int"))
     )
-    group = ["language", "length_class"]
     # Written first: the few bands are then joined by their measured size, not by moving a whole language to one task.
-    limits = stored(band_limits(judged.where(~F.col("base_failed")), group, rules), "bands")
+    limits = stored(widening_bands(judged, rules), "bands")
     inside = F.lit(True)
     for m in rules:
         inside &= F.coalesce(F.col(m) >= F.col(f"{m}_low"), F.lit(True))
         inside &= F.coalesce(F.col(m) <= F.col(f"{m}_high"), F.lit(True))
-    return judged.join(limits, group, "left").select(
+    return judged.join(limits, ["language", "script", "length_class"], "left").select(
         F.col("doc_id").alias(key), *FIELDS, "base_failed", (~F.col("base_failed") & inside).alias("kept")
     )
 

@@ -140,12 +140,13 @@ def scan(text: str | None, templates: dict[str, str] = TEMPLATES) -> tuple:
     places, base, labels, matched = [], set(), set(), 0
     for phrase, label in PHRASES.items():
         wanted = b" %s " % phrase.encode()
-        at = line.find(wanted)
+        at, before, place = line.find(wanted), 0, 0
         while at >= 0:
-            places.append(line.count(b" ", 0, at))
+            place += line.count(b" ", before, at)
+            places.append(place)
             base.add(label)
             matched = max(matched, phrase.count(" ") + 1)
-            at = line.find(wanted, at + 1)
+            at, before = line.find(wanted, at + 1), at
     for word, automata in _compiled(tuple(templates.items())).items():
         if b" %s " % word in line:
             at = -1

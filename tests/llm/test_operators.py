@@ -170,3 +170,25 @@ def test_nearest_examples_equal_a_full_scan():
         cosines = dense[:, at] @ weights
         wanted = np.lexsort((np.arange(500), -np.round(cosines, 9)))[:20]
         assert index.nearest(at, weights, 20)[0].tolist() == wanted[cosines[wanted] > 0].tolist()
+
+
+def test_junk_in_a_rare_language_is_judged_by_its_script(spark):
+    dice = random.Random(9)
+    junk = " ".join("".join(dice.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=6)) for _ in range(300))
+    rare = prose(1_000, 1_500)
+    rows = [(i, prose(i, 1_450 + i), "en") for i in range(200)] + [(1_000, junk, "xx"), (1_001, junk + " a", None), (1_002, rare, "yy")]
+    found = {r.doc_id: r.kept for r in fertility.judge_texts(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()}
+    assert not found[1_000] and not found[1_001] and found[1_002]
+
+
+def test_scripts_of_texts():
+    texts = ["", "plain", "\u00e9t\u00e9 \u0142\u00f3d\u017a", "\u043f\u0440\u0438\u0432\u0435\u0442 ok", "\u4f60\u597d\u8bf4", "\u2019 \u2014"]
+    assert [fertility.script_of(t) for t in texts] == [0, 0, 0, 4, 0x4E, 0]
+
+
+def test_notices_in_a_very_long_text_are_counted_in_one_pass():
+    import time
+
+    start = time.monotonic()
+    found = licenses.scan("mit license " * 80_000)
+    assert found[:5] == (160_000, 80_000, 0, 159_998, "mit") and time.monotonic() - start < 5
