@@ -1,4 +1,4 @@
-"""Scenarios and products side by side: where a scenario stands on the market, and which products rival each other."""
+"""Scenarios and products side by side: where a scenario stands on the market."""
 
 from __future__ import annotations
 
