@@ -21,8 +21,9 @@ def best_passages(asked: DataFrame, passages: DataFrame, places: int = 3) -> Dat
     are those that few passages of any brochure hold. Returns ``conv_id, turn, product, place, path, idx, score, passage``;
     scores equal to six decimals go by ``idx``. Passages without a word of the question are left out.
 
-    Questions with the same words about the same brochure are ranked once, and only ids and scores are shuffled: passages are
-    fetched for the few rows that remain.
+    Questions with the same words about the same brochure are ranked once, by ids and scores alone: passages are fetched for the
+    few rows that remain. Repeated texts take little room in files and much in memory, and so do texts that are split into
+    words. Spark sees only the former, so the joins that hold them are merge joins, which broadcast nothing.
     """
     wording = F.array_sort(F.array_distinct(words_of(F.col("text"))))
     worded = asked.withColumn("words", wording).withColumn("wording", F.sha2(F.array_join("words", " "), 256))
@@ -39,11 +40,11 @@ def best_passages(asked: DataFrame, passages: DataFrame, places: int = 3) -> Dat
     rarity = F.log(1 + (count - F.col("holding") + 0.5) / (F.col("holding") + 0.5))
     held_back = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / usual)
     weight = rarity * (SATURATION + 1) * F.col("times") / (F.col("times") + held_back)
-    matches = wanted.join(terms, ["path", "word"]).join(holding, "word")
+    matches = wanted.hint("merge").join(terms, ["path", "word"]).join(holding, "word")
     scores = matches.groupBy("wording", "path", "idx").agg(F.sum(weight).alias("score"))
     order = Window.partitionBy("wording", "path").orderBy(F.desc(F.round("score", 6)), "idx")
     best = scores.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
-    found = best.join(passages.withColumnRenamed("content", "passage"), ["path", "idx"])
-    return worded.select("conv_id", "turn", "product", "path", "wording").join(found, ["path", "wording"]).select(
+    found = best.join(passages.withColumnRenamed("content", "passage").hint("merge"), ["path", "idx"])
+    return worded.select("conv_id", "turn", "product", "path", "wording").hint("merge").join(found, ["path", "wording"]).select(
         "conv_id", "turn", "product", "place", "path", "idx", "score", "passage"
     )

@@ -8,6 +8,7 @@ from annuflow.functions.features import FEATURES
 from annuflow.operators import conversations as cv
 from annuflow.operators import features as feat
 from annuflow.operators import uploads as up
+from annuflow.operators.passages import best_passages
 
 DAY = [dt.datetime(2026, 1, day) for day in range(1, 10)]
 
@@ -47,6 +48,17 @@ def test_questions_name_whole_products_only(spark):
     assert found == [(1, "b"), (2, "a"), (3, "c"), (3, "e"), (5, "d")]
 
 
+def test_texts_split_into_words_are_not_broadcast(spark):
+    asked = spark.createDataFrame([(1, 1, "Is FlexPath good?")], "conv_id long, turn long, text string")
+    products = spark.createDataFrame([("flexpath", "a")], "product string, path string")
+    passages = spark.createDataFrame([("a", 0, "FlexPath is good."), ("a", 1, "Fees")], "path string, idx int, content string")
+    named = cv.named_products(asked, products)
+    best = best_passages(named.join(asked, ["conv_id", "turn"]), passages)
+    assert [(r.path, r.idx, r.passage) for r in best.collect()] == [("a", 0, "FlexPath is good.")]
+    joins = [line for df in (named, best) for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "HashJoin" in line]
+    assert not [line for line in joins if any(f"[{key}#" in line for key in ("lookup", "path", "wording"))]
+
+
 def test_newest_brochure_of_a_product_wins(spark):
     parsed = spark.createDataFrame(
         [("a", "x\n product: Flex \nProduct: Other"), ("b", "PRODUCT:FLEX"), ("c", "Product: flex"), ("d", "no name"), ("e", "Product: ")],
