@@ -47,12 +47,14 @@ def block_pairs(members: DataFrame, key: list[str], weight: str, limit: int) ->
     A group (equal ``key``) whose summed ``weight`` is at most ``limit`` is one block. A larger one is
     dealt over blocks of about that weight, and every two of its blocks meet in one group of rows, so a
     task holds at most two blocks and no pair of rows is missed. ``side`` is 0 for rows of the left
-    block, 1 for the right one; a block that meets itself has side 0 only.
+    block, 1 for the right one; a block that meets itself has side 0 only. Only groups of several blocks are
+    looked up; each has more than ``limit`` of the weight, so they are few and ``members`` need not be shuffled for it.
     """
-    blocks = members.groupBy(*key).agg(F.ceil(F.sum(weight) / F.lit(limit)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("member"), F.greatest("blocks", F.lit(1))).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1))
-    dealt = members.join(blocks, key).withColumn("own_block", own).withColumn("other_block", other)
+    blocks = members.groupBy(*key).agg(F.ceil(F.sum(weight) / F.lit(limit)).cast("int").alias("several")).where("several > 1")
+    count = F.coalesce("several", F.lit(1))
+    own = F.pmod(F.xxhash64("member"), count).cast("int")
+    other = F.explode(F.sequence(F.lit(0), count - 1))
+    dealt = members.join(F.broadcast(blocks), key, "left").withColumn("own_block", own).withColumn("other_block", other)
     return dealt.select(
         *members.columns,
         F.least("own_block", "other_block").alias("left_block"),

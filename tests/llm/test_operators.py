@@ -93,6 +93,17 @@ def test_links_over_cell_borders_are_found_in_any_data(spark, monkeypatch, varie
     assert 0.98 * total <= found <= total
 
 
+def test_vectors_are_sent_once_to_neighbouring_cells(spark, monkeypatch):
+    import numpy as np
+
+    sent, deal = [], embedding_dedup.block_pairs
+    monkeypatch.setattr(embedding_dedup, "PER_CELL", 60)
+    monkeypatch.setattr(embedding_dedup, "block_pairs", lambda cells, *rest: sent.append(cells.count()) or deal(cells, *rest))
+    rows = [(i, r.tolist(), 1) for i, r in enumerate(np.random.default_rng(6).normal(size=(600, 16)))]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int"))
+    assert found.count() == 600 and sent == [600]
+
+
 def test_vectors_without_an_id_have_a_row_each(spark):
     rows = [(None, [1.0, 0.0], 1), (None, [1.0, 0.0], 1), (None, None, 1), (4, [1.0, 0.0], 1)]
     found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
