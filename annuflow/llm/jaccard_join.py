@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from annuflow.llm.arrow import ddl, map_column, record_batch, slices
@@ -59,11 +59,11 @@ def _meeting_keys(texts: DataFrame, sizes: DataFrame) -> DataFrame:
     Of two sets that link, the larger one has a common shingle among its first n / 4 + 1, the smaller one even
     among its first n / 7 + 1; ``early`` marks the latter. Shingles of one text alone come first in the order and
     bring nobody together, so it is enough to know their number. A set with too few low hashes meets others by all
-    that it has counted.
+    that it has counted. Shingles are by far the most rows, so they are counted where they lie after a single shuffle.
     """
-    rows = _shingle_rows(texts)
-    shared = rows.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
-    ranked = rows.join(shared, "shingle").groupBy("member").agg(F.sort_array(F.collect_set(F.struct("held", "shingle"))).alias("common"))
+    held = F.count("*").over(Window.partitionBy("shingle"))
+    shared = _shingle_rows(texts).withColumn("held", held).where("held > 1")
+    ranked = shared.groupBy("member").agg(F.sort_array(F.collect_set(F.struct("held", "shingle"))).alias("common"))
     quarter = F.floor(F.col("n_shingles") / 4) + 1
     placed = ranked.join(sizes, "member").withColumn("alone", F.col("n_counted") - F.size("common"))
     first = F.greatest(quarter - F.col("alone"), F.lit(0)).cast("int")

@@ -56,3 +56,11 @@ def test_a_quoted_passage_brings_few_texts_together(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "connected_components", lambda links: clusters.append(links.distinct().count()) or connected_components(links))
     found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert all(r.component_id == r.doc_id for r in found) and clusters[0] < 100
+
+
+def test_shingles_are_shuffled_once_to_be_counted(spark):
+    texts = spark.createDataFrame([(i, "one two three four five") for i in range(3)], "member bigint, text string")
+    sizes = texts.selectExpr("member", "1L AS n_shingles", "1L AS n_counted")
+    keys = jaccard_join._meeting_keys(texts, sizes)
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(shingle") == 1 and sorted(r.member for r in keys.collect()) == [0, 1, 2]
