@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from annuflow.llm.arrow import ddl, map_column, record_batch, slices
 from annuflow.llm.components import block_pairs, connected_components, grouped
 from annuflow.llm.corpus import stored
+from annuflow.llm.membership import split_by_key
 from annuflow.llm.shingles import shingles
 from annuflow.llm.signature_tree import linked_sets
 from annuflow.sources.tables import read_table
@@ -94,6 +95,13 @@ def _links(texts: DataFrame) -> DataFrame:
     return dealt.repartition(*group).sortWithinPartitions(*group).mapInArrow(join, ddl({"a": "bigint", "b": "bigint"}))
 
 
+def _without_copies(source: DataFrame, owned: DataFrame, own: DataFrame) -> DataFrame:
+    """The texts (``member, text``) of the members in ``own``. Only those that may be copies are shuffled to find out."""
+    copies = stored(owned.where("member <> first").select("member"), "copies")
+    unsure, sure = split_by_key(source.where("member IS NOT NULL"), "member", copies)
+    return sure.union(unsure.join(own.select("member"), "member").select(source.columns))
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_shingles, component_id`` for every row of ``docs``.
 
@@ -108,8 +116,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     first = prints.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("member").alias("first"))
     owned = prints.join(first, "set_key", "left")
     own = owned.where("member = first").groupBy("member").agg(F.max("n_shingles").alias("n_shingles"), F.max("n_counted").alias("n_counted"))
-    clusters = stored(_clusters(source.join(own.select("member"), "member"), own), "clusters").withColumnRenamed("node", "member")
-    texts = clusters.join(own.select("member", F.col("n_shingles").alias("weight")), "member").join(source, "member")
+    clusters = stored(_clusters(_without_copies(source, owned, own), own), "clusters").withColumnRenamed("node", "member")
+    clustered, _ = split_by_key(source, "member", clusters.select("member"))
+    texts = clusters.join(own.select("member", F.col("n_shingles").alias("weight")), "member").join(clustered, "member")
     parts = connected_components(_links(texts)).withColumnRenamed("node", "first")
     return owned.join(parts, "first", "left").select(
         F.col("member").alias(key), "n_shingles", F.coalesce("component", "first", "member").alias("component_id")

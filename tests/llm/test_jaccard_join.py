@@ -64,3 +64,20 @@ def test_shingles_are_shuffled_once_to_be_counted(spark):
     keys = jaccard_join._meeting_keys(texts, sizes)
     plan = keys._jdf.queryExecution().executedPlan().toString()
     assert plan.count("hashpartitioning(shingle") == 1 and sorted(r.member for r in keys.collect()) == [0, 1, 2]
+
+
+def test_texts_that_are_like_no_other_stay_where_they_are(spark, monkeypatch):
+    dice = random.Random(5)
+    texts = [" ".join(f"w{dice.randrange(10**6)}" for _ in range(30)) for _ in range(2_000)]
+    texts += texts[:20] + [text + " more" for text in texts[20:40]]
+    moved, split = [], jaccard_join.split_by_key
+
+    def counted(rows, key, listed):
+        parts = split(rows, key, listed)
+        moved.append(parts[0].count())
+        return parts
+
+    monkeypatch.setattr(jaccard_join, "split_by_key", counted)
+    found = jaccard_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i if i < 2_000 else i - 2_000 for i in range(2_040)}
+    assert len(moved) == 2 and 20 <= moved[0] < 300 and 40 <= moved[1] < 300
