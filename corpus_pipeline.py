@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from annuflow.llm import jaccard_join, language, packing, toxicity
 from annuflow.llm.corpus import stored
+from annuflow.llm.membership import split_by_key
 from annuflow.sources.tables import read_table
 
 
@@ -34,8 +35,9 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id. Documents without an id stay."""
-    others = jaccard_join.similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    others = stored(jaccard_join.similar_documents(docs).where("doc_id <> component_id").select("doc_id"), "others")
+    unsure, kept = split_by_key(docs, "doc_id", others)
+    return kept.union(unsure.join(others, "doc_id", "left_anti").select(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
