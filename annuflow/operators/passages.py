retrieve_question_passages: shuffle only the brochure words that questions ask about

Symptom: Over 0.04 GB of chat and brochures the query wrote 446 MB of shuffle data and read 552 MB.
Evidence: Every word of every passage was shuffled twice, once to count it and once to meet the questions: 3.6 million rows, of which about 43,000 are in a question about their brochure.
Fix: A bitmap of the asked pairs of brochure and word, 16 MB at most at any data size, leaves the other words out before the first shuffle. The key of equal questions is binary instead of hexadecimal text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1244 -> 816 s, shuffle 5.30 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.08 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 604 -> 245 MB; at 6 GB of input CPU 5252 -> 3402 s, shuffle 30.67 -> 8.18 GB, spill 3.65 -> 0.00 GB, read 6.35 -> 6.51 GB, longest task 55 -> 27 s, peak JVM execution memory of a task 772 -> 319 MB; with hot keys, at 1 GB of input CPU 1239 -> 798 s, shuffle 5.30 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.08 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 604 -> 245 MB.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..llm.membership import split_by_key
+
 #: How soon repeats of a word stop counting, and how much longer passages are held back.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
@@ -22,18 +24,21 @@ def best_passages(asked: DataFrame, passages: DataFrame, places: int = 3) -> Dat
     scores equal to six decimals go by ``idx``. Passages without a word of the question are left out.
 
     Questions with the same words about the same brochure are ranked once, by ids and scores alone: passages are fetched for the
-    few rows that remain. Repeated texts take little room in files and much in memory, and so do texts that are split into
+    few rows that remain. Most words of the brochures are in no question about them, and those are left out before words are
+    shuffled to be counted. Repeated texts take little room in files and much in memory, and so do texts that are split into
     words. Spark sees only the former, so the joins that hold them are merge joins, which broadcast nothing.
     """
     wording = F.array_sort(F.array_distinct(words_of(F.col("text"))))
-    worded = asked.withColumn("words", wording).withColumn("wording", F.sha2(F.array_join("words", " "), 256))
+    worded = asked.withColumn("words", wording).withColumn("wording", F.unhex(F.sha2(F.array_join("words", " "), 256)))
     wanted = worded.select("wording", "path", "words").dropDuplicates(["wording", "path"]).select("wording", "path", F.explode("words").alias("word"))
 
     read = passages.select("path", "idx", words_of(F.col("content")).alias("words")).where(F.size("words") > 0)
     count = read.agg(F.count("*")).scalar()
     usual = read.agg(F.avg(F.size("words"))).scalar()
     each = read.select("path", "idx", F.size("words").alias("length"), F.explode("words").alias("word"))
-    terms = each.groupBy("path", "idx", "length", "word").agg(F.count("*").alias("times"))
+    pair = F.xxhash64("path", "word")
+    likely, _ = split_by_key(each.withColumn("pair", pair), "pair", wanted.select(pair))
+    terms = likely.groupBy("path", "idx", "length", "word").agg(F.count("*").alias("times"))
     distinct = read.select(F.explode(F.array_distinct("words")).alias("word"))
     holding = distinct.groupBy("word").agg(F.count("*").alias("holding"))
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from annuflow.functions.features import FEATURES
 from annuflow.operators import conversations as cv
 from annuflow.operators import features as feat
+from annuflow.operators import passages as ps
 from annuflow.operators import uploads as up
 from annuflow.operators.passages import best_passages
 
@@ -59,6 +61,44 @@ def test_texts_split_into_words_are_not_broadcast(spark):
     assert not [line for line in joins if any(f"[{key}#" in line for key in ("lookup", "path", "wording"))]
 
 
+def test_only_words_asked_about_a_brochure_are_shuffled(spark, monkeypatch):
+    passages = spark.createDataFrame(
+        [(path, i, f"Fees {path}{i} " + " ".join(f"w{i}x{j}" for j in range(50))) for path in "ab" for i in range(20)],
+        "path string, idx int, content string",
+    )
+    asked = spark.createDataFrame([(1, 1, "flex", "a", "Fees A7?")], "conv_id long, turn long, product string, path string, text string")
+    moved, split = [], ps.split_by_key
+
+    def counted(rows, key, listed):
+        parts = split(rows, key, listed)
+        moved.append((rows.count(), parts[0].count()))
+        return parts
+
+    monkeypatch.setattr(ps, "split_by_key", counted)
+    assert sorted((r.place, r.idx) for r in best_passages(asked, passages).collect()) == [(1, 7), (2, 0), (3, 1)]
+    assert len(moved) == 1 and moved[0][0] == 2080 and 21 <= moved[0][1] < 400
+
+
+def test_passages_for_odd_rows(spark):
+    asked = spark.createDataFrame(
+        [
+            (1, 1, "flex", "a", "Flex fees?"), (1, 1, "flex", "a", "Flex fees?"), (1, 2, "flex", "a", None), (1, 3, "flex", "a", "?!"),
+            (1, 4, "flex", None, "fees"), (None, 5, "flex", "a", "FEES flex"), (1, 6, "flex", "z", "fees"),
+        ],
+        "conv_id long, turn long, product string, path string, text string",
+    )
+    passages = spark.createDataFrame(
+        [
+            ("a", 0, "Fees fees of Flex"), ("a", 1, None), ("a", 2, "..."), ("a", 3, "Other words"), ("a", None, "fees"), (None, 0, "fees"),
+            ("b", 0, "Fees fees"), ("a", 4, "flex"), ("a", 4, "flex"),
+        ],
+        "path string, idx int, content string",
+    )
+    found = Counter((r.conv_id, r.turn, r.place, r.idx, round(r.score, 6)) for r in best_passages(asked, passages).collect())
+    assert found == {(1, 1, 1, 4, 1.28757): 4, (1, 1, 2, 0, 1.110274): 2, (None, 5, 1, 4, 1.28757): 2, (None, 5, 2, 0, 1.110274): 1}
+    assert best_passages(asked.limit(0), passages).count() == 0
+
+
 def test_newest_brochure_of_a_product_wins(spark):
     parsed = spark.createDataFrame(
         [("a", "x\n product: Flex \nProduct: Other"), ("b", "PRODUCT:FLEX"), ("c", "Product: flex"), ("d", "no name"), ("e", "Product: ")],
