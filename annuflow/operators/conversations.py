@@ -17,6 +17,7 @@ from ..functions.ordered import running_max
 from ..functions.features import labelled_value, strip_ws
 from ..functions.text import ascii_lower, display_name, fallback_reply, holds_phrase, prompt, topic
 from ..functions.timex import utc_date
+from ..llm.membership import split_by_key
 
 HISTORY_LIMIT = 20
 SUMMARY_TOPICS = 3
@@ -244,8 +245,9 @@ def named_products(asked: DataFrame, products: DataFrame) -> DataFrame:
 
     A name's first words must follow each other in the question, so both are joined on runs of up to
     ``LOOKUP_WORDS`` words; the whole name is then looked for in the questions that remain. Texts are not
-    shuffled once per word. The runs take many times the questions' room, which Spark can't foresee, so that
-    join is a merge join: the runs must not be broadcast.
+    shuffled once per word, and neither are runs that begin no name. The runs and texts may take many times the
+    room that Spark expects from the files, so their joins are merge joins: they must not be broadcast.
+    ``products`` is read more than once.
     """
     texts = asked.select("conv_id", "turn", ascii_lower(F.col("text")).alias("text"))
     words = F.regexp_extract_all("text", F.lit(WORD_OR_MARK), F.lit(0))
@@ -256,5 +258,8 @@ def named_products(asked: DataFrame, products: DataFrame) -> DataFrame:
     lookups = F.array_distinct(F.concat(*(runs(n) for n in range(1, LOOKUP_WORDS + 1))))
     keyed = texts.select("conv_id", "turn", words.alias("words")).select("conv_id", "turn", F.explode(lookups).alias("lookup"))
     first = F.slice(F.regexp_extract_all("product", F.lit(WORD_OR_MARK), F.lit(0)), 1, LOOKUP_WORDS)
-    likely = keyed.hint("merge").join(products.withColumn("lookup", F.array_join(first, " ")), "lookup").drop("lookup")
-    return likely.join(texts, ["conv_id", "turn"]).where(holds_phrase(F.col("text"), F.col("product"))).drop("text")
+    names = products.withColumn("lookup", F.array_join(first, " "))
+    run = F.xxhash64("lookup")
+    possible, _ = split_by_key(keyed.withColumn("run", run), "run", names.select(run))
+    likely = possible.hint("merge").join(names, "lookup").drop("lookup", "run")
+    return likely.hint("merge").join(texts, ["conv_id", "turn"]).where(holds_phrase(F.col("text"), F.col("product"))).drop("text")

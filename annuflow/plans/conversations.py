@@ -56,6 +56,7 @@ def find_question_brochures(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     parse_results = read_table(spark, base_dir, "parse_results")
     products = cv.product_brochures(docs.parsed_documents(parse_results), parse_results)
+    products = replace_table(products, f"{new_run_dir(spark, 'products')}/products")
     return cv.named_products(cv.questions(_messages(spark, base_dir)), products)
 
 
@@ -65,7 +66,7 @@ def retrieve_question_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     items = docs.document_items(read_table(spark, base_dir, "parse_results"))
     passages = replace_table(items, f"{new_run_dir(spark, 'passages')}/passages")
     texts = cv.questions(_messages(spark, base_dir)).select("conv_id", "turn", "text")
-    asked = find_question_brochures(spark, base_dir).join(texts, ["conv_id", "turn"])
+    asked = find_question_brochures(spark, base_dir).hint("merge").join(texts, ["conv_id", "turn"])
     return best_passages(replace_table(asked, f"{new_run_dir(spark, 'asked')}/asked"), passages)
 
 

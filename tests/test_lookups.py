@@ -50,6 +50,32 @@ def test_questions_name_whole_products_only(spark):
     assert found == [(1, "b"), (2, "a"), (3, "c"), (3, "e"), (5, "d")]
 
 
+def test_only_words_that_may_begin_a_name_are_shuffled(spark, monkeypatch):
+    asked = spark.createDataFrame([(1, i, f"Is Flex {i} good for w{i}?") for i in range(200)], "conv_id long, turn long, text string")
+    products = spark.createDataFrame([("flex 7", "a"), ("flex 9", "b")], "product string, path string")
+    moved, split = [], cv.split_by_key
+
+    def counted(rows, key, listed):
+        parts = split(rows, key, listed)
+        moved.append((rows.count(), parts[0].count()))
+        return parts
+
+    monkeypatch.setattr(cv, "split_by_key", counted)
+    assert sorted((r.turn, r.path) for r in cv.named_products(asked, products).collect()) == [(7, "a"), (9, "b")]
+    assert len(moved) == 1 and moved[0][0] > 4_000 and 2 <= moved[0][1] < 1_000
+
+
+def test_products_named_in_odd_rows(spark):
+    products = spark.createDataFrame([("flex", "a"), ("flex", "a"), (None, "b"), ("fix", None)], "product string, path string")
+    asked = spark.createDataFrame(
+        [(1, 1, "Flex"), (1, 2, None), (1, 3, ""), (None, 4, "flex"), (1, 5, "flex, fix, flex"), (2, 6, "fix"), (2, 6, "fix")],
+        "conv_id long, turn long, text string",
+    )
+    found = Counter((r.turn, r.product, r.path) for r in cv.named_products(asked, products).collect())
+    assert found == {(1, "flex", "a"): 2, (5, "flex", "a"): 2, (5, "fix", None): 1, (6, "fix", None): 4}
+    assert cv.named_products(asked, products.limit(0)).count() == cv.named_products(asked.limit(0), products).count() == 0
+
+
 def test_texts_split_into_words_are_not_broadcast(spark):
     asked = spark.createDataFrame([(1, 1, "Is FlexPath good?")], "conv_id long, turn long, text string")
     products = spark.createDataFrame([("flexpath", "a")], "product string, path string")
