append_messages: look for copies of messages once instead of three times

Symptom: Over 0.02 GB of chat the query wrote 320 MB of shuffle data and read 585 MB.
Evidence: The log, the newest questions and the answers each use the distinct messages. Spark pushes different filters into these uses, so it shuffled all texts three times to drop copies, and read those shuffles again for every further use.
Fix: The distinct messages, with the four columns that are needed, are written once and read back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 363 -> 316 s, shuffle 3.19 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 2.52 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 543 -> 543 MB; at 6 GB of input CPU 1254 -> 885 s, shuffle 19.41 -> 13.24 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 15.27 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 383 -> 266 s, shuffle 3.19 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 2.52 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 543 -> 543 MB.

@@ -83,8 +83,12 @@ def conversation_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def append_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every conversation's log after its newest question and the answer to it were appended."""
-    messages = _messages(spark, base_dir)
+    """Every conversation's log after its newest question and the answer to it were appended.
+
+    The distinct messages are written once, as each use of them would otherwise shuffle all texts to find copies.
+    """
+    messages = _messages(spark, base_dir).select("conv_id", "turn", "role", "text")
+    messages = replace_table(messages, f"{new_run_dir(spark, 'messages')}/messages")
     newest = cv.questions(messages).groupBy("conv_id").agg(F.max("turn").alias("newest"))
     log = cv.submitted(messages).join(newest, "conv_id", "left").where("newest IS NULL OR turn < newest")
     asked = cv.answers(cv.question_answers(messages)).join(newest, "conv_id").where("turn = newest")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from annuflow.functions.ordered import running_max
-from annuflow.functions.text import SYSTEM_PROMPT
+from annuflow.functions.text import SYSTEM_PROMPT, TOPIC_REPLIES
 from annuflow.operators import conversations as cv
+from annuflow.plans import conversations as plans
 
 T0 = dt.datetime(2026, 1, 1)
 MSG = "conv_id long, turn long, role string, text string, user_id long, sent_at timestamp, context map<string,string>"
@@ -101,6 +103,26 @@ def test_answers_fall_back_to_topic_reply(spark):
     assert got[0][0] == "fallback" and got[0][1].startswith("Hello")
 
 
+def test_log_after_the_newest_question_for_odd_rows(spark, tmp_path):
+    # Chat turns made up for the test.
+    rows = [
+        (1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "Fees?"), (1, 2, "user", "Fees?"), (1, 3, "system", "note"),
+        (1, 4, "assistant", "Low"), (1, 5, "assistant", "More"), (2, 0, "assistant", "Welcome"), (2, 1, "user", ""), (3, 7, "user", "Fees?"),
+        (3, 8, "assistant", ""), (4, None, "user", "lost"), (4, 1, "assistant", None), (None, 0, "user", "who"), (None, 1, "assistant", "me"),
+        (5, 0, "assistant", "a"), (5, 1, None, "b"), (5, 2, "user", None), (5, 3, "user", "rate"),
+    ]
+    spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").write.parquet(f"{tmp_path}/chat_messages.parquet")
+    log = plans.append_messages(spark, str(tmp_path))
+    assert Counter(tuple(r) for r in log.collect()) == Counter([
+        (1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "Fees?"), (1, 3, "assistant", "Low"), (2, 0, "assistant", "Welcome"),
+        (3, 0, "user", "Fees?"), (3, 1, "assistant", TOPIC_REPLIES["general"] + "Fees?"), (4, 1, "assistant", None), (4, None, "user", "lost"),
+        (5, 0, "assistant", "a"), (5, 1, None, "b"), (5, 2, "user", "rate"), (5, 3, "assistant", TOPIC_REPLIES["pricing"]),
+        (None, 0, "user", "who"), (None, 1, "assistant", "me"),
+    ])
+    # Copies are looked for once: what follows reads the messages that were written without them.
+    assert not [file for file in log.inputFiles() if "chat_messages.parquet" in file]
+
+
 def test_append_exchanges_numbers_new_turns(spark):
     log = spark.createDataFrame(_alternating(3), MSG)
     # Questions and answers are made up for the test.
